@@ -43,8 +43,14 @@ class Releases:
 
     @classmethod
     def of(cls, landing: Landing, datasets=DATASETS) -> "Releases":
-        layouts = Layouts.of(landing.row_layouts, landing.column_layouts)
         manifest = release_manifest(landing.workbooks).where(F.col("dataset").isin(*datasets))
+        return cls.from_manifest(landing, manifest)
+
+    @classmethod
+    def from_manifest(cls, landing: Landing, manifest: DataFrame,
+                      layouts: Layouts | None = None) -> "Releases":
+        """Releases given as rows with workbook_id, area_code, dataset, year and sheet."""
+        layouts = layouts or Layouts.of(landing.row_layouts, landing.column_layouts)
         return cls(landing, layouts, manifest, dispatch_layouts(manifest, layouts))
 
     def sections(self) -> DataFrame:
