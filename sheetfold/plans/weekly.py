@@ -42,8 +42,9 @@ class Releases:
     dispatched: DataFrame
 
     @classmethod
-    def of(cls, landing: Landing, datasets=DATASETS) -> "Releases":
-        manifest = release_manifest(landing.workbooks).where(F.col("dataset").isin(*datasets))
+    def of(cls, landing: Landing, datasets=DATASETS, editions: dict[str, int] | None = None) -> "Releases":
+        manifest = (release_manifest(landing.workbooks, editions)
+                    .where(F.col("dataset").isin(*datasets)))
         return cls.from_manifest(landing, manifest)
 
     @classmethod
@@ -125,8 +126,10 @@ def age_gender_from_blocks(blocks: DataFrame) -> DataFrame:
     return history.select(*cols).unionByName(current.select(*cols))
 
 
-def by_region(landing: Landing) -> DataFrame:
-    return region_from_blocks(Releases.of(landing, ["region"]).blocks())
+def by_region(landing: Landing, edition: int | None = None) -> DataFrame:
+    """The by-region dataset; ``edition`` overrides the weekly 2020 edition it reads."""
+    editions = {"region": edition} if edition else None
+    return region_from_blocks(Releases.of(landing, ["region"], editions).blocks())
 
 
 def by_age(landing: Landing) -> DataFrame:

@@ -59,3 +59,42 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared work folder, for one run's output."""
     return f"{checkpoint_dir(spark)}/sheetfold/{name}/run-{uuid.uuid4().hex}"
+
+
+SHIPPED_CONF = "sheetfold.library.shipped"
+
+
+def local_path(uri: str) -> str | None:
+    """The local file system path of a ``file:`` URI or plain path; None for remote stores."""
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        return None
+    return uri
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (once per session).
+
+    The package folder is zipped into the shared work folder and added with ``addPyFile``;
+    clusters that install the package on every executor can skip this.
+    """
+    if spark.conf.get(SHIPPED_CONF, "false") == "true":
+        return
+    import os
+    import zipfile
+    local = local_path(fresh_path(spark, "library"))
+    if local is None:
+        # A remote work folder: executors are expected to have the package installed.
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "sheetfold.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(SHIPPED_CONF, "true")
