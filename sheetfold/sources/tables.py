@@ -5,9 +5,27 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 LANDING_TABLES = ("workbooks", "sheet_rows", "publishers", "row_layouts", "column_layouts")
 
+# The file listing: one row per listed file (a re-delivered file repeats its row).
+WORKBOOKS_SCHEMA = StructType([
+    StructField("workbook_id", LongType()), StructField("publisher_code", StringType()),
+    StructField("area_code", StringType()), StructField("area_name", StringType()),
+    StructField("year", IntegerType()), StructField("edition_week", IntegerType()),
+    StructField("revision", IntegerType()), StructField("file_name", StringType()),
+    StructField("file_format", StringType()), StructField("path", StringType()),
+    StructField("byte_size", LongType()), StructField("published_at", TimestampNTZType()),
+    StructField("listed_at", TimestampNTZType())])
+
+# Decoded grid rows: the cells of one sheet row, from column A on.
+SHEET_ROWS_SCHEMA = StructType([
+    StructField("workbook_id", LongType()), StructField("publisher_code", StringType()),
+    StructField("sheet", StringType()), StructField("row_idx", IntegerType()),
+    StructField("cells", ArrayType(StringType()))])
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet``."""
@@ -34,3 +52,11 @@ def load_landing(spark: SparkSession, root: str) -> Landing:
         column_layouts=read_table(spark, root, "column_layouts"),
         publishers=read_table(spark, root, "publishers"),
     )
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A file stream of the Parquet files landing under ``path``."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
