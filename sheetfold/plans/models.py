@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.plans.analysis import region_totals
 from sheetfold.sources.listing import CURRENT_YEAR
+from sheetfold.session import stage_table
 from sheetfold.sources.tables import load_landing
 
 FIT_YEARS = (2010, 2019)
@@ -82,7 +83,7 @@ def expected_deaths(totals: DataFrame, year: int = CURRENT_YEAR, fit_years=FIT_Y
 
 def expected_weekly_deaths_model(spark: SparkSession, root: str) -> DataFrame:
     """2020 weekly deaths per area against a week-effects-plus-trend model fitted on 2010-2019."""
-    totals = region_totals(load_landing(spark, root)).checkpoint(eager=True)
+    totals = stage_table(region_totals(load_landing(spark, root)), "area_weekly_totals")
     return expected_deaths(totals).select(
         "area_code", "week", F.col("deaths").alias("deaths_2020"), "expected", "lower_95", "upper_95",
         "excess", "above_band", "trend_per_year", "residual_sd", "years_fitted")

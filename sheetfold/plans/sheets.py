@@ -11,7 +11,7 @@ from sheetfold.functions.cells import clean_text, to_count, to_double
 from sheetfold.operators.blocks import block_rows, release_sections, value_array, value_cells
 from sheetfold.operators.blocks import distinct_sheet_rows
 from sheetfold.plans.weekly import DATASETS, Releases, long_rows
-from sheetfold.session import fresh_path
+from sheetfold.session import fresh_path, stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, main_sheet_name, main_sheet_names, release_manifest
 from sheetfold.sources.sinks import write_dataset
 from sheetfold.sources.tables import Landing, load_landing
@@ -204,7 +204,7 @@ def layout_checks(landing: Landing) -> DataFrame:
 
 def validate_release_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Check every chosen release's layout and write those that fail to a quarantine table."""
-    checks = layout_checks(load_landing(spark, root)).checkpoint(eager=True)
+    checks = stage_table(layout_checks(load_landing(spark, root)), "layout_checks")
     write_dataset(checks.where(~F.col("ok")), fresh_path(spark, "layout_quarantine"))
     return checks
 

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.bands import code_label, fine_band_code, recode_age
 from sheetfold.functions.cells import strict_sum
 from sheetfold.operators.blocks import block_rows, release_sections, value_cells
 from sheetfold.operators.layouts import Layouts, dispatch_layouts
-from sheetfold.session import fresh_path
+from sheetfold.session import fresh_path, stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, main_sheet_names, release_manifest
 from sheetfold.sources.sinks import (AGE_GENDER_SCHEMA, AGE_SCHEMA, REGION_SCHEMA,
                                      read_dataset, write_dataset)
@@ -61,6 +61,15 @@ class Releases:
     def blocks(self) -> DataFrame:
         return block_rows(self.sections())
 
+    def staged_blocks(self) -> DataFrame:
+        """The block rows written once to the shared work folder and read back.
+
+        For plans that read the blocks in more than one branch (earlier years as they stand,
+        2020 rolled up): the branches then read the small block table instead of each
+        scanning every decoded row again.
+        """
+        return stage_table(self.blocks(), "block_rows")
+
 
 def long_rows(blocks: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Block rows read long, keeping block keys, label, code cell and ``extra`` columns."""
@@ -85,12 +94,28 @@ def backfill_codes(history: DataFrame, dimension: DataFrame) -> DataFrame:
     return h.join(d, cond, "left").select("h.*", F.col("d.reg_id").alias("reg_id"))
 
 
+def with_2020_codes(region: DataFrame) -> DataFrame:
+    """Give every region block row its code: 2020 rows keep their own, earlier rows take the
+    codes the area's 2020 rows carry for the same exact name.
+
+    The same result as joining earlier rows to ``region_id_dimension`` (null names match null
+    names; a name with two 2020 codes gives two rows; no match gives null), computed in one
+    pass: a window over (area, name) collects the distinct 2020 codes, and earlier rows are
+    exploded over them. A name's group holds one block row per release, so it stays small.
+    """
+    same_name = Window.partitionBy("area_code", "reg_nm")
+    codes_2020 = F.collect_set(F.when(F.col("year") == CURRENT_YEAR,
+                                      F.struct(F.col("id_text").alias("code")))).over(same_name)
+    own = F.array(F.struct(F.col("id_text").alias("code")))
+    codes = F.when(F.col("year") == CURRENT_YEAR, own).otherwise(codes_2020)
+    return (region.withColumn("_codes", codes)
+            .withColumn("_code", F.explode_outer("_codes"))
+            .withColumn("reg_id", F.col("_code.code")).drop("_codes", "_code"))
+
+
 def region_from_blocks(blocks: DataFrame) -> DataFrame:
     region = blocks.where(F.col("dataset") == "region").withColumn("reg_nm", F.col("label"))
-    current = region.where(F.col("year") == CURRENT_YEAR).withColumn("reg_id", F.col("id_text"))
-    history = backfill_codes(region.where(F.col("year") < CURRENT_YEAR).drop("reg_id"),
-                             region_id_dimension(blocks))
-    rows = long_rows(current.unionByName(history), ["reg_nm", "reg_id"])
+    rows = long_rows(with_2020_codes(region), ["reg_nm", "reg_id"])
     return rows.select("area_code", "reg_nm", "week", F.col("deaths").cast("bigint").alias("deaths"),
                        F.col("year").cast("string").alias("year"), "reg_id")
 
@@ -133,24 +158,26 @@ def by_region(landing: Landing, edition: int | None = None) -> DataFrame:
 
 
 def by_age(landing: Landing) -> DataFrame:
-    return age_from_blocks(Releases.of(landing, ["age"]).blocks())
+    return age_from_blocks(Releases.of(landing, ["age"]).staged_blocks())
 
 
 def by_age_gender(landing: Landing) -> DataFrame:
-    return age_gender_from_blocks(Releases.of(landing, ["age_gender"]).blocks())
+    return age_gender_from_blocks(Releases.of(landing, ["age_gender"]).staged_blocks())
 
 
+# Builder, schema, and whether the builder reads its blocks in more than one branch.
 BUILDERS = {
-    "region": (region_from_blocks, REGION_SCHEMA),
-    "age": (age_from_blocks, AGE_SCHEMA),
-    "age_gender": (age_gender_from_blocks, AGE_GENDER_SCHEMA),
+    "region": (region_from_blocks, REGION_SCHEMA, False),
+    "age": (age_from_blocks, AGE_SCHEMA, True),
+    "age_gender": (age_gender_from_blocks, AGE_GENDER_SCHEMA, True),
 }
 
 
 def build_and_store(spark: SparkSession, landing: Landing, dataset: str, path: str) -> DataFrame:
     """Build one dataset, write it partitioned by year (replacing the folder) and read it back."""
-    builder, schema = BUILDERS[dataset]
-    blocks = Releases.of(landing, [dataset]).blocks()
+    builder, schema, branches = BUILDERS[dataset]
+    releases = Releases.of(landing, [dataset])
+    blocks = releases.staged_blocks() if branches else releases.blocks()
     write_dataset(builder(blocks).select(*schema.fieldNames()), path)
     return read_dataset(spark, path, schema)
 
@@ -184,13 +211,13 @@ def dataset_summary(dataset: str, df: DataFrame) -> DataFrame:
 def refresh_weekly_datasets(spark: SparkSession, landing: Landing, out_root: str) -> DataFrame:
     """Rebuild all three datasets in one run, reading each decoded release once.
 
-    The block rows of all three datasets are cut in one pass over the sheet rows and staged
-    with a reliable checkpoint; the datasets are then derived from the staged blocks, written
+    The block rows of all three datasets are cut in one pass over the sheet rows and written
+    once to the shared work folder; the datasets are then derived from the staged blocks, written
     under ``out_root/{dataset}`` partitioned by year, and summarised per dataset and year.
     """
-    blocks = Releases.of(landing, DATASETS).blocks().checkpoint(eager=True)
+    blocks = Releases.of(landing, DATASETS).staged_blocks()
     summaries = []
-    for dataset, (builder, schema) in BUILDERS.items():
+    for dataset, (builder, schema, _) in BUILDERS.items():
         path = f"{out_root.rstrip('/')}/{dataset}"
         write_dataset(builder(blocks).select(*schema.fieldNames()), path)
         summaries.append(dataset_summary(dataset, read_dataset(spark, path, schema)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -98,3 +98,15 @@ def ship_library(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(SHIPPED_CONF, "true")
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder of the shared work folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` only once (an eager
+    ``checkpoint()`` of an unpersisted frame runs its plan twice) and survives lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -1,8 +1,11 @@
 """Small hand-built landing zones for tests (all names, codes and counts are made up)."""
 
 import datetime as dt
+from collections import Counter
 
-from sheetfold.sources.tables import Landing
+import duckdb
+
+from sheetfold.sources.tables import LANDING_TABLES, Landing
 
 WB_SCHEMA = ("workbook_id bigint, publisher_code string, area_code string, area_name string, year int, "
              "edition_week int, revision int, file_name string, file_format string, path string, "
@@ -32,3 +35,20 @@ def landing(spark, workbooks, rows, row_layouts=ROW_LAYOUTS, col_layouts=COL_LAY
         sheet_rows=spark.createDataFrame(rows, ROW_SCHEMA),
         row_layouts=spark.createDataFrame(row_layouts, RL_SCHEMA),
         column_layouts=spark.createDataFrame(col_layouts, CL_SCHEMA))
+
+
+def duck_for(root: str):
+    con = duckdb.connect()
+    for t in LANDING_TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+def as_bag(rows):
+    def norm(v):
+        if isinstance(v, float):
+            return round(v, 9)
+        if isinstance(v, list):
+            return tuple(v)
+        return v
+    return Counter(tuple(norm(x) for x in r) for r in rows)

@@ -1,12 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from sheetfold.sources.tables import LANDING_TABLES
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,22 +24,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
-
-
-def duck_for(root: str):
-    con = duckdb.connect()
-    for t in LANDING_TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def as_bag(rows):
-    from collections import Counter
-
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, 9)
-        if isinstance(v, list):
-            return tuple(v)
-        return v
-    return Counter(tuple(norm(x) for x in r) for r in rows)

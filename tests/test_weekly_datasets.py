@@ -3,7 +3,7 @@ import pytest
 from sheetfold.plans import weekly, weekly_sql
 from sheetfold.sources.tables import load_landing
 
-from conftest import as_bag, duck_for
+from builders import as_bag, duck_for
 
 CASES = [("region", weekly.by_region, weekly_sql.WEEKLY_DEATHS_BY_REGION_SQL),
          ("age", weekly.by_age, weekly_sql.WEEKLY_DEATHS_BY_AGE_SQL),
