@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import null_safe_sum, strict_sum
 from sheetfold.plans.weekly import Releases, by_age, by_age_gender, by_region, long_rows
+from sheetfold.session import stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, release_manifest
 from sheetfold.sources.tables import Landing, load_landing
 
@@ -16,10 +17,16 @@ BASELINE_YEARS = (2015, 2019)
 
 
 def region_totals(landing: Landing) -> DataFrame:
-    """Strict weekly total per area over its sub-region block rows (before any code lookup)."""
+    """Strict weekly total per area over its sub-region block rows (before any code lookup).
+
+    One row per area, year and week, written once to the shared work folder: most analyses
+    read it in two branches (2020 against a baseline, a year against the one before), which
+    would otherwise each cut the blocks out of every decoded row again.
+    """
     rows = long_rows(Releases.of(landing, ["region"]).blocks())
-    return rows.groupBy("area_code", "year", "week").agg(
+    totals = rows.groupBy("area_code", "year", "week").agg(
         strict_sum("deaths").alias("total_deaths"), F.count(F.lit(1)).alias("regions"))
+    return stage_table(totals, "area_weekly_totals")
 
 
 def weekly_region_totals_strict(spark: SparkSession, root: str) -> DataFrame:
