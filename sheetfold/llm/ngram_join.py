@@ -5,8 +5,9 @@ How the work is spread:
 1. Every document becomes a set of hashed n-grams. Documents with equal sets are one vertex.
 2. A set is cut into more parts, by ranges of the hash, than two linked sets can have
    differences, so linked sets agree on at least one whole part. Each part's hash is a routing
-   key. Sorting the keys over the whole cluster (a frequent key spans several tasks) brings
-   sets that agree together, and chains of them form blocks. No link crosses two blocks.
+   key. Sets with an equal key are chained, first within a batch of documents, so that a frequent
+   key is shuffled once a batch, then across the cluster. The chains form blocks, and no link
+   crosses two blocks.
 3. Blocks are joined by signature trees. A block too large for one task is cut into chunks:
    first each chunk meets one pivot chunk, then only those chunk pairs meet that hold more than
    one connected group.
@@ -16,7 +17,9 @@ Nothing is capped or sampled: the components are those of all links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,46 +35,53 @@ from sheetfold.session import ship_library, stage_table
 CHUNK_NGRAMS = 2_000_000
 
 
-def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64), pa.int64())
-
-
 def most_differences(total: int, percent: int) -> int:
     """The most tokens in just one of two linked sets whose sizes add up to ``total``."""
     return total * (100 - percent) // (100 + percent)
 
 
-def size_classes(percent: int, largest: int) -> list[int]:
-    """Lower bounds of the size classes; smaller sets can only link with equal ones."""
-    bounds = [max(1, 100 // (100 - percent) - 1)]
-    while bounds[-1] <= largest:
-        bounds.append(bounds[-1] * 7 // 5 + 1)
-    return bounds
+@cache
+def size_classes(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
+    """Classes of set sizes: lowest size, first size above, parts to cut a set into, and parts that may be empty.
+
+    Sets below the first class can only link with equal ones. Of the parts of two linked sets, more
+    agree than may be empty.
+    """
+    classes, low = [], max(1, 100 // (100 - percent) - 1)
+    while low <= largest:
+        above = low * 7 // 5 + 1
+        needed = most_differences(2 * (above - 1), percent) + 1
+        smallest, spare = low * percent / 100, 1
+        for _ in range(40):
+            empty = (needed + spare) * math.exp(-smallest / (needed + spare))
+            spare = 1 + math.ceil(empty + 2 * math.sqrt(empty))
+        classes.append((low, above, needed + spare, spare))
+        low = above
+    return classes
 
 
 def routing_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two different linked sets have at least one in common.
 
-    ``tokens`` is a sorted set of hashes. The set is cut into one part more than the differences
-    allowed in its size class, and one spare. If more than one part is empty, which is rare, all
-    parts are cut anew by another hash as well; two sets then meet on the first cut that suits
+    ``tokens`` is a sorted set of hashes. Its hash range is cut into more parts than two linked sets of
+    its size class can have differences. If more parts are empty than the class allows for, which
+    is rare, the set is cut anew by another hash as well; two sets then meet on the first cut that suits
     either of them.
     """
     n, keys = len(tokens), []
-    bounds = size_classes(percent, n * 100 // percent + 1)
-    for low, above in zip(bounds, bounds[1:], strict=False):
-        if above <= n or low > n * 100 // percent:
+    reach = n * 100 // percent
+    for low, above, parts, spare in size_classes(percent, 1 << reach.bit_length()):
+        if above <= n or low > reach:
             continue
-        parts = most_differences(2 * (above - 1), percent) + 2
-        edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         hashes, cut = tokens, 0
         while True:
             at = np.concatenate([[0], np.searchsorted(hashes, edges), [n]])
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])
             filled = np.flatnonzero(at[1:] > at[:-1])
-            place = filled.astype(np.uint64) + np.uint64(low << 32) + np.uint64(cut << 56)
-            keys.append(mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(place + np.uint64(1))))
-            if parts - len(filled) <= 1 or n == 1:
+            place = mix(np.array([low, cut], np.uint64)).sum(dtype=np.uint64) + filled.astype(np.uint64)
+            keys.append(mix((sums[at[filled + 1]] - sums[at[filled]]) ^ mix(place)))
+            if parts - len(filled) <= spare:
                 break
             cut += 1
             hashes = np.sort(mix(tokens + np.uint64(cut)))
@@ -82,59 +92,70 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [(t or b"").lower() for t in column.to_pylist()]
 
 
-def _ngram_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_ngrams, set_key (null without words) and the routing keys of every document."""
+def _set_key(tokens: np.ndarray) -> int:
+    return int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
+
+
+def _ngram_sets(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, n_ngrams and set_key (null without words) of every document."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, set_keys, routes = [], [], []
-            for words in each_word_hashes(_texts(batch.column(1))):
-                tokens = shingles(words, width)
-                sizes.append(len(tokens))
-                set_keys.append(int(mix(np.array([mix(tokens).sum(dtype=np.uint64)]) + np.uint64(len(tokens)))
-                                    .view(np.int64)[0]) if len(tokens) else None)
-                routes.append(routing_keys(tokens, percent).view(np.int64))
-            offsets = np.cumsum([0] + [len(r) for r in routes], dtype=np.int32)
-            flat = np.concatenate(routes) if routes else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, pa.array(flat))],
-                names=["doc_id", "n_ngrams", "set_key", "routes"])
+            sets = [(len(t), _set_key(t) if len(t) else None)
+                    for t in (shingles(w, width) for w in each_word_hashes(_texts(batch.column(1))))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
+                                              pa.array([k for _, k in sets], pa.int64())], names=["doc_id", "n_ngrams", "set_key"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(profile, "doc_id long, n_ngrams long, set_key long, routes array<long>"))
+            .mapInArrow(profile, "doc_id long, n_ngrams long, set_key long"))
 
 
-def _neighbours(keys: DataFrame) -> DataFrame:
-    """Pairs of sets that stand next to each other among the sets with an equal routing key."""
+def _chained(routes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Distinct pairs of sets next to each other among those with an equal route, given sorted rows."""
+    same = (routes[1:] == routes[:-1]) & (keys[1:] != keys[:-1])
+    return np.unique(np.stack([keys[:-1][same], keys[1:][same]]), axis=1)
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+
+def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of sets that chain together all sets with an equal routing key."""
+    schema = "route long, src long, dst long"
+
+    def rows(routes: np.ndarray, src: np.ndarray, dst: np.ndarray | None = None) -> pa.RecordBatch:
+        other = pa.nulls(len(src), pa.int64()) if dst is None else pa.array(dst)
+        return pa.RecordBatch.from_arrays([pa.array(routes), pa.array(src), other], names=["route", "src", "dst"])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            route, key = (batch.column(k).to_numpy() for k in (0, 1))
-            if not len(route):
+            found: dict[int, np.ndarray] = {}
+            for words in each_word_hashes(_texts(batch.column(0))):
+                tokens = shingles(words, width)
+                if len(tokens) and (key := _set_key(tokens)) not in found:
+                    found[key] = routing_keys(tokens, percent).view(np.int64)
+            if not found:
                 continue
-            ends = [(int(route[0]), int(key[0]))] if last is None else []
-            if last is not None:
-                route, key = np.append(last[0], route), np.append(last[1], key)
-            last = route[-1], key[-1]
-            same = (route[1:] == route[:-1]) & (key[1:] != key[:-1])
-            pairs = np.unique(np.stack([key[:-1][same], key[1:][same]]), axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r for r, _ in ends] + [None] * pairs.shape[1], pa.int64()),
-                 pa.array([k for _, k in ends] + pairs[0].tolist(), pa.int64()),
-                 pa.array([None] * len(ends) + pairs[1].tolist(), pa.int64())], names=["route", "src", "dst"])
-        if last is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([int(x)], pa.int64()) for x in last]
-                                             + [pa.array([None], pa.int64())], names=["route", "src", "dst"])
-
-    found = stage_table(keys.repartitionByRange("route", "set_key").sortWithinPartitions("route", "set_key")
-                        .mapInArrow(chain, "route long, src long, dst long"), "ngram-neighbours")
-    # A key that spans tasks: the first and last set of each task, a few rows a task, close the chain.
-    ends = found.where("route is not null").select("route", "src")
-    first = ends.groupBy("route").agg(F.min("src").alias("dst"))
-    return (found.where("route is null").select("src", "dst")
-            .unionByName(ends.join(first, "route").where("src != dst").select("src", "dst")).distinct())
+            keys = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
+            routes = np.concatenate(list(found.values()))
+            order = np.lexsort((keys, routes))
+            routes, keys = routes[order], keys[order]
+            # A key that many sets of this batch share goes on once, with the chain that ties them.
+            pairs = _chained(routes, keys)
+            first = np.append(True, routes[1:] != routes[:-1])[:len(routes)]
+            yield rows(routes[first], keys[first])
+            yield rows(pairs[0], pairs[0], pairs[1])
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            tied = batch.filter(batch.column(2).is_valid())
+            yield tied
+            plain = batch.filter(batch.column(2).is_null())
+            held = np.concatenate([last, np.stack([plain.column(k).to_numpy() for k in (0, 1)])], axis=1)
+            last = held[:, -1:]
+            pairs = _chained(*held)
+            yield rows(pairs[0], pairs[0], pairs[1])
+
+    return (docs.select(F.col("text").cast("binary")).mapInArrow(route, schema)
+            .repartition("route").sortWithinPartitions("route", "src").mapInArrow(chain, schema).select("src", "dst").distinct())
 
 
 def _tree_links(rows: DataFrame, percent: int) -> DataFrame:
@@ -180,9 +201,10 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     spark = docs.sparkSession
     ship_library(spark)
-    sets = stage_table(_ngram_sets(docs, width, percent), "ngram-sets")
-    keys = sets.where("size(routes) > 0").select(F.explode("routes").alias("route"), "set_key")
-    blocks = connected_components(_neighbours(keys), scope=[])
+    if not 75 <= percent < 100:
+        raise ValueError("percent must be from 75 to 99; further apart, sets need not agree on any part")
+    sets = stage_table(_ngram_sets(docs, width), "ngram-sets")
+    blocks = connected_components(_neighbours(docs, width, percent), scope=[])
     # One document stands for all with an equal set.
     chosen = (sets.where("set_key is not null").groupBy("set_key")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_ngrams").alias("n_ngrams"))
