@@ -11,6 +11,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +19,32 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from sheetfold.llm.shared_files import locate, new_file
 from sheetfold.llm.wavelet import WaveletMatrix
+from sheetfold.llm.words import closing_mark
 from sheetfold.session import fresh_path, ship_library, stage_table
 
 #: A shard is closed at the end of the document that brings it to this many tokens.
 SHARD_TOKENS = 4_000_000
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 SHARDS = "file string, part int, number int, n_docs long, n_tokens long"
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of each word.
 
-    Right for tokenizers that drop white space and never merge across it.
+    Right for byte-level tokenizers that lower-case, drop white space, and merge neither across it nor
+    letters with punctuation.
     """
 
     current: tuple[int, WordEncoder] | None = None
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
@@ -52,19 +57,33 @@ class WordEncoder:
         return cls.current[1]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 2000):
-            part = new[at:at + 2000]
-            found = self.tokenizer.encode([w.decode(errors="replace") for w in part], is_pretokenized=True,
-                                          add_special_tokens=False)
-            ids, owners = np.array(found.ids, self.dtype), np.array(found.word_ids, np.int64)
-            ends = np.searchsorted(owners, np.arange(1, len(part)))
-            self.known.update(zip(part, (x.tobytes() for x in np.split(ids, ends)), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype) for words in split]
+        split = [t.lower().split() for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        new = [w for w in words if w not in self.known]
+        marks = {w: mark for w in new if (mark := closing_mark(w))}
+        stems = {w[:-1] if w in marks else w for w in new} | set(marks.values())
+        self._learn([w for w in stems if w not in self.known])
+        self.known.update((w, self.known[w[:-1]] + self.known[mark]) for w, mark in marks.items())
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), self.dtype) for own in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            text = word.decode(errors="replace")
+            if text.isalpha() and text.islower() and is_normalized("NFC", text):
+                # One run of lower-case letters: only the merges are left to do.
+                mapped = text if text.isascii() else self.byte_level.pre_tokenize_str(text)[0][0]
+                self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], self.dtype).tobytes()
+            else:
+                others.append((word, text))
+        for at in range(0, len(others), 2000):
+            part = others[at:at + 2000]
+            found = self.tokenizer.encode([t for _, t in part], is_pretokenized=True, add_special_tokens=False)
+            ids, owners = np.array(found.ids, self.dtype).tobytes(), np.array(found.word_ids, np.int64)
+            ends = (np.searchsorted(owners, np.arange(len(part) + 1)) * self.dtype.itemsize).tolist()
+            self.known.update((w, ids[a:b]) for (w, _), a, b in zip(part, ends, ends[1:], strict=False))
 
 
 def _in_groups(texts: list[bytes], size: int = 1 << 22) -> Iterator[list[bytes]]:
@@ -132,6 +151,26 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     return shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)))
 
 
+def count_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id and n_tokens, without an end id, of every row of ``docs``; null texts have no tokens."""
+    ship_library(docs.sparkSession)
+    with open(tokenizer, encoding="utf-8") as source:
+        definition = docs.sparkSession.sparkContext.broadcast(source.read())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder.of(definition.value)
+        for batch in batches:
+            sizes = [len(x) for group in _in_groups([t or b"" for t in batch.column(1).to_pylist()]) for x in encoder.encode(group)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(count, "doc_id long, n_tokens long")
+
+
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The word-level BPE in a folder of tokenizers (default: the one TOKENIZER_DIR names)."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def load_shard(file: str) -> tuple[list[int | None], np.ndarray, WaveletMatrix]:
     """The doc_ids, document ends and token ids of one file."""
     store, path = locate(file)
@@ -163,8 +202,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
-def document_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All ``documents`` written as token-id files in the shared work folder and read back."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return read_documents(write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"),
-                                            fresh_path(spark, "token-files"), tokenizer))
+                                            fresh_path(spark, "token-files"), tokenizer_file()))

@@ -93,6 +93,11 @@ def each_word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
         at = end
 
 
+def closing_mark(word: bytes) -> bytes:
+    """The comma or full stop that ends a word right after a letter or digit, or nothing."""
+    return word[-1:] if word[-1:] in (b",", b".") and word[-2:-1].isalnum() else b""
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of every run of ``width`` consecutive words."""
     n = len(words) - width + 1
