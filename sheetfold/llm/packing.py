@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm.unigram_counts import count_tokens, vocabulary_file
+from sheetfold.llm.token_files import count_ids, tokenizer_file
+from sheetfold.session import stage_table
 
 #: Permitted sequence lengths with the cost of a training step on each; long ones cost more a token.
 SEQUENCE_COSTS = {1024: 1.0, 2048: 2.0, 4096: 4.1, 8192: 8.6}
@@ -79,9 +80,9 @@ def pack_documents(lengths: DataFrame, costs: dict[int, float] | None = None, gr
                     "pieces array<struct<doc_id: long, start: long, length: long>>")
 
 
-def pack_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Pack whole documents (doc_id, text) by their token counts."""
-    return pack_documents(count_tokens(docs, model_file or vocabulary_file()))
+    return pack_documents(stage_table(count_ids(docs, tokenizer or tokenizer_file()), "token-counts"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
