@@ -27,7 +27,7 @@ _NAME, _NUMBER, _UNIT = "\ue000", "\ue001", "\ue002"
 _SLOT = f"[{_NAME}{_NUMBER}{_UNIT}]"
 
 
-def marked_words(text: Column) -> Column:
+def _marked(text: Column) -> Column:
     """The text's words in lower case, with a slot mark before each number, name and unit.
 
     A name is a capitalised word that does not open a sentence. Punctuation is dropped.
@@ -38,13 +38,17 @@ def marked_words(text: Column) -> Column:
     out = F.regexp_replace(out, rf"(?<=\d) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + _UNIT)
     # A decimal point or comma stays inside its number.
     out = F.regexp_replace(F.lower(out), rf"(?:(?<!\d)[.,]|[.,](?!\d)|[^\p{{L}}\p{{M}}\p{{N}}.,{_NAME}{_NUMBER}{_UNIT}])+", " ")
-    return F.split(F.trim(out), " +")
+    return F.trim(out)
+
+
+def marked_words(text: Column) -> Column:
+    """The words of the text, with a mark before those that are slots of the template."""
+    return F.split(_marked(text), " +")
 
 
 def template_words(text: Column) -> Column:
     """The same words with every slot reduced to its mark."""
-    joined = F.regexp_replace(F.array_join(marked_words(text), " "), rf"({_SLOT})[^ ]*", "$1")
-    return F.split(joined, " ")
+    return F.split(F.regexp_replace(_marked(text), rf"({_SLOT})[^ ]*", "$1"), " +")
 
 
 def template_windows(words: Column, width: int = WINDOW) -> Column:

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from sheetfold.llm.words import closing_mark
 from sheetfold.session import ship_library
 
 #: Opens every word, as in the vocabulary's own pieces.
 WORD_START = "▁"
-#: Words whose counts a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose counts a Python worker remembers, from one task to the next.
+REMEMBERED_WORDS = 1_000_000
+_known_counts: dict[str, dict[bytes, int]] = {}
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -68,22 +70,27 @@ def count_pieces(words: Iterable[str], scores: dict[str, float]) -> Iterator[tup
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, n_words and n_tokens for every row of ``docs`` (doc_id, text).
 
-    Words are split at ASCII white space. A null or blank text has no tokens. Repeated rows are counted
+    Words are split at ASCII white space; a comma or full stop that ends a word is a token. A null or blank text has no tokens. Repeated rows are counted
     alike; other columns are ignored.
     """
     ship_library(docs.sparkSession)
     scores = docs.sparkSession.sparkContext.broadcast(piece_scores(model_file))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        known = _known_counts.setdefault(model_file, {})
         for batch in batches:
             texts = [(t or b"").split() for t in batch.column(1).to_pylist()]
-            words = {w for text in texts for w in text}
+            words = set().union(*texts)
             if len(known) + len(words) > REMEMBERED_WORDS:
-                known = {}
-            new = {w: w.decode(errors="replace") for w in words if w not in known}
-            counts = dict(count_pieces(new.values(), scores.value))
-            known.update((w, counts[s]) for w, s in new.items())
+                held = {w: known[w] for w in words if w in known}
+                known.clear()
+                known.update(held)
+            new = [w for w in words if w not in known]
+            stems = {w: w[:-1] if closing_mark(w) else w for w in new}
+            unseen = {w: w.decode(errors="replace") for w in set(stems.values()) if w not in known}
+            counts = dict(count_pieces(unseen.values(), scores.value))
+            known.update((w, counts[s]) for w, s in unseen.items())
+            known.update((w, known[s] + 1) for w, s in stems.items() if s != w)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, texts), pa.int64()),
                  pa.array([sum(map(known.__getitem__, text)) for text in texts], pa.int64())],
