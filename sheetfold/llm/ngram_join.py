@@ -158,20 +158,30 @@ def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .repartition("route").sortWithinPartitions("route", "src").mapInArrow(chain, schema).select("src", "dst").distinct())
 
 
+def _root(up: np.ndarray, k: int) -> int:
+    while up[k] != k:
+        up[k] = up[up[k]]
+        k = up[k]
+    return k
+
+
 def _tree_links(rows: DataFrame, percent: int) -> DataFrame:
-    """Spanning links inside each ``task`` of rows (task, block, label, set_key, tokens)."""
+    """Links inside each ``task`` of rows (task, block, label, set_key, tokens), from every set of a
+    connected group (src) to its smallest (dst)."""
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("set_key", "ascending")])
         blocks, keys, labels = (table.column(c).to_numpy() for c in ("block", "set_key", "label"))
         tokens = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
         cuts = np.flatnonzero(np.diff(blocks)) + 1
-        src, dst = [], []
+        up = np.arange(len(keys))
         for low, high in zip(np.append(0, cuts), np.append(cuts, len(keys)), strict=True):
-            for a, b in spanning_links(tokens[low:high], labels[low:high], percent):
-                src.append(keys[low + a])
-                dst.append(keys[low + b])
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+            for pair in spanning_links(tokens[low:high], labels[low:high], percent):
+                a, b = (_root(up, low + k) for k in pair)
+                up[max(a, b)] = min(a, b)
+        roots = np.array([_root(up, k) for k in range(len(keys))], np.int64)
+        moved = roots != np.arange(len(keys))
+        return pa.table({"src": pa.array(keys[moved]), "dst": pa.array(keys[roots[moved]])})
 
     return rows.groupBy("task").applyInArrow(join, "src long, dst long")
 
@@ -215,7 +225,11 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
               .withColumn("chunk", F.pmod(F.xxhash64("set_key"), F.col("n_chunks")))
               .withColumn("label", F.col("set_key")))
     links = stage_table(_first_meetings(placed, percent), "ngram-links")
-    labels = connected_components(links, scope=[])
+    if chunks.where("n_chunks > 1").isEmpty():
+        # Every block was joined in one task, so its groups are complete.
+        labels = links.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+    else:
+        labels = connected_components(links, scope=[])
     if not chunks.where("n_chunks > 2").isEmpty():
         more = stage_table(_later_meetings(placed, labels, percent), "ngram-links")
         labels = connected_components(links.unionByName(more), scope=[])
