@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A plain decimal numeral: optional sign, digits with an optional point, optional exponent.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Every white-space character, among them tabs, line breaks and no-break spaces.
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
 # Counts are 32-bit integers; the most negative one is treated as missing.
 COUNT_LIMIT = 2147483647
 DOUBLE_MAX = 1.7976931348623157e308
@@ -17,9 +20,14 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c) -> Column:
-    """Trim surrounding spaces; empty text becomes null."""
-    t = F.trim(as_col(c))
+    """Trim surrounding white space; empty text becomes null."""
+    t = trimmed(c)
     return F.when(t != "", t)
 
 
@@ -29,15 +37,16 @@ def to_count(c) -> Column:
     Text must be a plain numeral after trimming (no thousands separators, hex, ``NaN`` or
     ``Inf``), and the truncated value must lie within +-2147483647.
     """
-    t = F.trim(as_col(c))
-    exact = t.try_cast("decimal(38,18)")
+    t = trimmed(c)
+    # The cast rounds what it can't hold, so the fraction is cut off as text; $10 is the sign and a zero.
+    exact = F.regexp_replace(t, r"^([+-]?)([0-9]*)[.][0-9]*$", "$10$2").try_cast("decimal(38,18)")
     return F.when(t.rlike(NUMERAL_PATTERN) & (exact > -(COUNT_LIMIT + 1)) & (exact < COUNT_LIMIT + 1),
                   exact.cast("int"))
 
 
 def to_double(c) -> Column:
     """Read a plain numeral as the nearest double; empty, malformed or overflowing text is null."""
-    t = F.trim(as_col(c))
+    t = trimmed(c)
     value = t.try_cast("double")
     return F.when(t.rlike(NUMERAL_PATTERN) & (F.abs(value) <= F.lit(DOUBLE_MAX)), value)
 

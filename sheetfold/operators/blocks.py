@@ -1,9 +1,9 @@
 """Cut the blocks of weekly counts out of the decoded main-sheet rows, and reshape them.
 
 The grid rows of a sheet carry an explicit 1-based ``row_idx`` and their cells as an array, so
-releases with 52 and 53 weeks share one plan. Exact repeat rows are combined by a partial hash
-aggregate before any shuffle; after that every (workbook, sheet) holds at most one row per
-layout position, so no later group can grow with the data.
+releases with 52 and 53 weeks share one plan. Rows of releases that no dataset reads are left out
+before anything is shuffled. The others are partitioned once by workbook; removing exact repeats and
+reading each section's header happen within that partitioning.
 """
 
 from __future__ import annotations
@@ -17,18 +17,21 @@ from sheetfold.operators.layouts import Layouts
 SECTION_KEYS = ("workbook_id", "sheet", "dataset")
 
 
-def distinct_sheet_rows(sheet_rows: DataFrame, sheets: list[str] | None = None,
-                        max_row: int | None = None) -> DataFrame:
-    """Sheet rows with exact repeats removed, optionally limited to some sheets and top rows.
-
-    The sheet and row filters are pushed into the Parquet scan.
-    """
+def chosen_sheet_rows(sheet_rows: DataFrame, sheets: list[str] | None = None,
+                      max_row: int | None = None) -> DataFrame:
+    """Sheet rows, optionally of some sheets and top rows; both filters reach the Parquet scan."""
     rows = sheet_rows.select("workbook_id", "sheet", "row_idx", "cells")
     if sheets is not None:
         rows = rows.where(F.col("sheet").isin(*sheets))
     if max_row is not None:
         rows = rows.where(F.col("row_idx") <= max_row)
-    return rows.dropDuplicates(["workbook_id", "sheet", "row_idx"])
+    return rows
+
+
+def distinct_sheet_rows(sheet_rows: DataFrame, sheets: list[str] | None = None,
+                        max_row: int | None = None) -> DataFrame:
+    """``chosen_sheet_rows`` with exact repeats removed."""
+    return chosen_sheet_rows(sheet_rows, sheets, max_row).dropDuplicates(["workbook_id", "sheet", "row_idx"])
 
 
 def release_sections(sheet_rows: DataFrame, dispatched: DataFrame, layouts: Layouts,
@@ -38,9 +41,10 @@ def release_sections(sheet_rows: DataFrame, dispatched: DataFrame, layouts: Layo
     Adds ``header`` (the raw cells of the header row, null if absent) and ``width`` (the most
     cells of any row from the header row to the last block row).
     """
-    rows = distinct_sheet_rows(sheet_rows, sheets, layouts.max_row)
+    rows = chosen_sheet_rows(sheet_rows, sheets, layouts.max_row)
     joined = rows.join(dispatched, ["workbook_id", "sheet"])
-    joined = joined.where(F.col("row_idx").between(F.least("header_row", "first_row"), F.col("last_row")))
+    joined = (joined.where(F.col("row_idx").between(F.least("header_row", "first_row"), F.col("last_row")))
+              .repartition("workbook_id").dropDuplicates([*SECTION_KEYS, "row_idx"]))
     section = Window.partitionBy(*SECTION_KEYS)
     is_header = F.col("row_idx") == F.col("header_row")
     return (joined

@@ -9,6 +9,8 @@ and read back, so the lineage stays short however many rounds run.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ def _persist(df: DataFrame, base: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, scope: list[str], max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, scope: list[str]) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``edges`` has columns ``scope`` (vertices of different scopes never connect), ``src`` and
-    ``dst`` (string vertex ids). Returns ``scope``, ``vertex``, ``component``.
+    ``dst`` (vertex ids of one type). Returns ``scope``, ``vertex``, ``component``. Labels only ever
+    decrease, so the rounds end by themselves.
     """
     base = fresh_path(edges.sparkSession, "components")
     both = _persist(edges.select(*scope, F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -33,7 +36,7 @@ def connected_components(edges: DataFrame, scope: list[str], max_rounds: int = 2
                     .distinct(), base, "edges")
     labels = _persist(both.select(*scope, F.col("a").alias("vertex")).distinct()
                       .withColumn("component", F.col("vertex")), base, "labels-0")
-    for n in range(1, max_rounds + 1):
+    for n in count(1):
         offered = (both.join(labels.withColumnRenamed("vertex", "b"), [*scope, "b"])
                    .select(*scope, F.col("a").alias("vertex"), F.col("component").alias("offer")))
         hooked = (labels.join(offered, [*scope, "vertex"], "left")
@@ -49,4 +52,3 @@ def connected_components(edges: DataFrame, scope: list[str], max_rounds: int = 2
         labels = updated.drop("_old")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

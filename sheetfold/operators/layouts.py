@@ -2,8 +2,8 @@
 
 Row layouts say where the week header and each block sit in the main sheet, per dataset and
 year, with a null-year row as the default. Column layouts give the code, label and first-week
-column for a range of years. Both are small configuration tables; they are broadcast only
-after their row count has been checked.
+column for a range of years. Both are small configuration tables; Spark broadcasts them by
+their size.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 ROW_FIELDS = ("header_row", "first_row", "last_row", "gap_first", "gap_last", "block_rows")
 COLUMN_FIELDS = ("id_col", "label_col", "first_value_col")
 
-# Layout tables larger than this are joined without a broadcast hint.
-MAX_BROADCAST_LAYOUT_ROWS = 10_000
-
 
 @dataclass
 class Layouts:
@@ -30,17 +27,11 @@ class Layouts:
 
     @classmethod
     def of(cls, row_layouts: DataFrame, column_layouts: DataFrame) -> "Layouts":
-        stats = row_layouts.agg(F.count(F.lit(1)).alias("n"),
-                                F.max(F.greatest("header_row", "last_row")).alias("max_row")).first()
-        n_cols = column_layouts.limit(MAX_BROADCAST_LAYOUT_ROWS + 1).count()
+        deepest = row_layouts.agg(F.max(F.greatest("header_row", "last_row"))).first()[0]
         rows = row_layouts.dropDuplicates(["dataset", "year"])
-        if stats["n"] <= MAX_BROADCAST_LAYOUT_ROWS:
-            rows = F.broadcast(rows)
         cols = (column_layouts
                 .select(F.explode(F.sequence("from_year", "to_year")).alias("year"), *COLUMN_FIELDS))
-        if n_cols <= MAX_BROADCAST_LAYOUT_ROWS:
-            cols = F.broadcast(cols)
-        return cls(rows, cols, int(stats["max_row"] or 0))
+        return cls(rows, cols, int(deepest or 0))
 
 
 def dispatch_layouts(releases: DataFrame, layouts: Layouts) -> DataFrame:

@@ -34,3 +34,10 @@ def test_strict_sum_keeps_missing(spark):
                                "k string, v int")
     got = {r["k"]: r["s"] for r in df.groupBy("k").agg(strict_sum("v").alias("s")).collect()}
     assert got == {"a": 5, "b": None, "c": None, None: 4}
+
+
+def test_white_space_and_long_fractions(spark):
+    texts = ["\t12\n", " 7.9 ", "12.9999999999999999999999999999999", "-3.99999999999999999999999999", "1.5e1", "2147483647.9", "99999999999", "1 2"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_count("t"), to_double("t")).collect()
+    assert [r[0] for r in rows] == [12, 7, 12, -3, 15, 2147483647, None, None]
+    assert [r[1] for r in rows[:2]] == [12.0, 7.9]
