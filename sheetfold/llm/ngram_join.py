@@ -5,10 +5,12 @@ How the work is spread:
 1. Every document becomes a set of hashed n-grams. Documents with equal sets are one vertex.
 2. A set is cut into more parts, by ranges of the hash, than two linked sets can have
    differences, so linked sets agree on at least one whole part. Each part's hash is a routing
-   key. Sets with an equal key are chained, first within a batch of documents, so that a frequent
-   key is shuffled once a batch, then across the cluster. The chains form blocks, and no link
-   crosses two blocks.
-3. Blocks are joined by signature trees. A block too large for one task is cut into chunks:
+   key. Only sets that share a key with another one go on. Keys are brought together first within a
+   batch of documents, so that a frequent key is shuffled once a batch, then across the cluster.
+3. Two linked sets also share one of their rarest n-grams: as many of these are looked at as a
+   set may lack in the other, and one more. Sets that share such an n-gram form blocks, and no link
+   crosses two blocks. Passages that many documents quote are frequent, so they tie no blocks.
+4. Blocks are joined by signature trees. A block too large for one task is cut into chunks:
    first each chunk meets one pivot chunk, then only those chunk pairs meet that hold more than
    one connected group.
 
@@ -23,7 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.llm.signature_tree import spanning_links
@@ -33,6 +35,8 @@ from sheetfold.session import ship_library, stage_table
 
 #: n-grams in one chunk of a block (8 bytes each), which bounds what one task holds.
 CHUNK_NGRAMS = 2_000_000
+#: Pairs of sets that a task gathers before it reduces them to a spanning forest and sends them on.
+FOREST_PAIRS = 4_000_000
 
 
 def most_differences(total: int, percent: int) -> int:
@@ -116,14 +120,33 @@ def _chained(routes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.unique(np.stack([keys[:-1][same], keys[1:][same]]), axis=1)
 
 
+def spanning_forest(pairs: np.ndarray) -> np.ndarray:
+    """Pairs (set, smallest set) that connect the same sets as ``pairs``, one for each set but the smallest."""
+    keys, ends = np.unique(pairs, return_inverse=True)
+    a, b = ends.reshape(pairs.shape)
+    up = np.arange(len(keys))
+    while len(a):
+        low, high = np.minimum(up[a], up[b]), np.maximum(up[a], up[b])
+        np.minimum.at(up, high, low)
+        while not np.array_equal(further := up[up], up):
+            up = further
+        apart = up[a] != up[b]
+        a, b = a[apart], b[apart]
+    moved = up != np.arange(len(keys))
+    return np.stack([keys[moved], keys[up[moved]]])
+
+
 def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of sets that chain together all sets with an equal routing key."""
+    """Pairs of sets that connect all sets with an equal routing key."""
     schema = "route long, src long, dst long"
 
     def rows(routes: np.ndarray, src: np.ndarray, dst: np.ndarray | None = None) -> pa.RecordBatch:
         other = pa.nulls(len(src), pa.int64()) if dst is None else pa.array(dst)
         return pa.RecordBatch.from_arrays([pa.array(routes), pa.array(src), other], names=["route", "src", "dst"])
 
+    def links(pairs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
@@ -138,24 +161,30 @@ def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
             order = np.lexsort((keys, routes))
             routes, keys = routes[order], keys[order]
             # A key that many sets of this batch share goes on once, with the chain that ties them.
-            pairs = _chained(routes, keys)
+            pairs = spanning_forest(_chained(routes, keys))
             first = np.append(True, routes[1:] != routes[:-1])[:len(routes)]
             yield rows(routes[first], keys[first])
             yield rows(pairs[0], pairs[0], pairs[1])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros((2, 0), np.int64)
+        gathered, size = [last], 0
         for batch in batches:
             tied = batch.filter(batch.column(2).is_valid())
-            yield tied
             plain = batch.filter(batch.column(2).is_null())
             held = np.concatenate([last, np.stack([plain.column(k).to_numpy() for k in (0, 1)])], axis=1)
             last = held[:, -1:]
-            pairs = _chained(*held)
-            yield rows(pairs[0], pairs[0], pairs[1])
+            gathered += [np.stack([tied.column(k).to_numpy() for k in (1, 2)]), _chained(*held)]
+            size += gathered[-1].shape[1] + gathered[-2].shape[1]
+            if size > FOREST_PAIRS:
+                yield links(spanning_forest(np.concatenate(gathered, axis=1)))
+                gathered, size = [], 0
+        if size:
+            yield links(spanning_forest(np.concatenate(gathered, axis=1)))
 
     return (docs.select(F.col("text").cast("binary")).mapInArrow(route, schema)
-            .repartition("route").sortWithinPartitions("route", "src").mapInArrow(chain, schema).select("src", "dst").distinct())
+            .repartition("route").sortWithinPartitions("route", "src")
+            .mapInArrow(chain, "src long, dst long").distinct())
 
 
 def _root(up: np.ndarray, k: int) -> int:
@@ -191,13 +220,13 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = [shingles(w, width).tobytes() for w in each_word_hashes(_texts(batch.column(3)))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tokens, pa.large_binary()).cast(pa.binary())],
-                                             names=["block", "set_key", "n_ngrams", "tokens"])
+            tokens = [shingles(w, width).tobytes() for w in each_word_hashes(_texts(batch.column(2)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tokens, pa.large_binary()).cast(pa.binary())],
+                                             names=["set_key", "n_ngrams", "tokens"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return (texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).select("block", "set_key", "n_ngrams", "text")
-            .mapInArrow(read, "block long, set_key long, n_ngrams long, tokens binary"))
+    return (texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).select("set_key", "n_ngrams", "text")
+            .mapInArrow(read, "set_key long, n_ngrams long, tokens binary"))
 
 
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -214,12 +243,13 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     if not 75 <= percent < 100:
         raise ValueError("percent must be from 75 to 99; further apart, sets need not agree on any part")
     sets = stage_table(_ngram_sets(docs, width), "ngram-sets")
-    blocks = connected_components(_neighbours(docs, width, percent), scope=[])
+    met = _neighbours(docs, width, percent).select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
     # One document stands for all with an equal set.
     chosen = (sets.where("set_key is not null").groupBy("set_key")
-              .agg(F.min("doc_id").alias("doc_id"), F.first("n_ngrams").alias("n_ngrams"))
-              .join(blocks.select(F.col("vertex").alias("set_key"), F.col("component").alias("block")), "set_key"))
-    members = stage_table(_candidate_sets(docs, chosen, width), "ngram-members")
+              .agg(F.min("doc_id").alias("doc_id"), F.first("n_ngrams").alias("n_ngrams")).join(met, "set_key"))
+    candidates = stage_table(_candidate_sets(docs, chosen, width), "ngram-candidates")
+    blocks = connected_components(_rare_meetings(candidates, percent), scope=[])
+    members = candidates.join(blocks.select(F.col("vertex").alias("set_key"), F.col("component").alias("block")), "set_key")
     chunks = members.groupBy("block").agg(F.ceil(F.sum("n_ngrams") / F.lit(CHUNK_NGRAMS)).alias("n_chunks"))
     placed = (members.join(chunks, "block")
               .withColumn("chunk", F.pmod(F.xxhash64("set_key"), F.col("n_chunks")))
@@ -241,6 +271,30 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_ngrams", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _rare_meetings(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (src, dst) that connect all sets with one of their rarest n-grams in common."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, n, tokens in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
+                held = np.frombuffer(tokens, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(n, key, np.int64)), pa.array(np.full(n, n, np.int64))],
+                                                 names=["token", "set_key", "n_ngrams"])
+
+    tokens = members.select("set_key", "n_ngrams", "tokens").mapInArrow(spread, "token long, set_key long, n_ngrams long")
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
+    # An n-gram that no other set has is rarer than all shared ones and meets nothing.
+    by_set = Window.partitionBy("set_key")
+    rarest = (tokens.join(shared, "token")
+              .withColumn("n_shared", F.count(F.lit(1)).over(by_set))
+              .withColumn("place", F.row_number().over(by_set.orderBy("n_sets", "token")) + F.col("n_ngrams") - F.col("n_shared"))
+              .where(F.col("place") <= F.floor(F.col("n_ngrams") * (100 - percent) / 100) + 1)
+              .select("token", "set_key"))
+    rarest = stage_table(rarest, "ngram-rarest")
+    first = rarest.groupBy("token").agg(F.min("set_key").alias("dst"))
+    return rarest.join(first, "token").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct()
+
+
 def _first_meetings(placed: DataFrame, percent: int) -> DataFrame:
     """Links within small blocks, and in larger ones between the first chunk and every chunk."""
     small = placed.where("n_chunks = 1").withColumn("task", F.concat(F.lit("s"), F.pmod(F.xxhash64("block"), F.lit(_tasks(placed)))))
