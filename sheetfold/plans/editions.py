@@ -12,19 +12,19 @@ from sheetfold.plans.weekly import Releases, long_rows
 from sheetfold.sources.tables import Landing, load_landing
 
 
-def edition_totals(landing: Landing) -> DataFrame:
-    """Strict weekly sub-region total per area and 2020 edition (editions with decoded rows)."""
-    rel = Releases.from_manifest(landing, edition_releases(landing, "region", require_rows=True))
-    rows = long_rows(rel.blocks(), ["edition_week"])
-    return rows.groupBy("area_code", "edition_week", "week").agg(strict_sum("deaths").alias("total"))
+def edition_totals(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """Strict weekly sub-region total per area and 2020 edition, and all editions with decoded rows.
 
-
-def area_editions(totals: DataFrame) -> DataFrame:
-    return totals.select("area_code", "edition_week").distinct()
+    An edition without a sub-region block has no totals, but still comes before or after others.
+    """
+    releases = edition_releases(landing, "region", require_rows=True)
+    rows = long_rows(Releases.from_manifest(landing, releases).blocks(), ["edition_week"])
+    totals = rows.groupBy("area_code", "edition_week", "week").agg(strict_sum("deaths").alias("total"))
+    return totals, releases.select("area_code", "edition_week").distinct()
 
 
-def edition_revisions(totals: DataFrame) -> DataFrame:
-    eds = area_editions(totals).withColumn(
+def edition_revisions(totals: DataFrame, editions: DataFrame) -> DataFrame:
+    eds = editions.withColumn(
         "prev_edition", F.lag("edition_week").over(Window.partitionBy("area_code").orderBy("edition_week")))
     cur = (totals.where(F.col("week").isNotNull() & F.col("total").isNotNull())
            .join(eds, ["area_code", "edition_week"]))
@@ -37,10 +37,10 @@ def edition_revisions(totals: DataFrame) -> DataFrame:
 
 def edition_revisions_2020(spark: SparkSession, root: str) -> DataFrame:
     """Each area's weekly 2020 totals against the previous edition's figures."""
-    return edition_revisions(edition_totals(load_landing(spark, root)))
+    return edition_revisions(*edition_totals(load_landing(spark, root)))
 
 
-def convergence(totals: DataFrame) -> DataFrame:
+def convergence(totals: DataFrame, editions: DataFrame) -> DataFrame:
     """For each area and week of the newest edition: the edition from which every later edition
     agrees with the newest total.
 
@@ -48,7 +48,7 @@ def convergence(totals: DataFrame) -> DataFrame:
     final total. k is found by counting agreeing editions whose rank equals their position
     among agreeing editions, so no edition-by-week grid is built.
     """
-    ranked = area_editions(totals).withColumn(
+    ranked = editions.withColumn(
         "rank", F.row_number().over(Window.partitionBy("area_code").orderBy(F.col("edition_week").desc())))
     t = totals.join(ranked, ["area_code", "edition_week"]).where(F.col("week").isNotNull())
     final = (t.where(F.col("rank") == 1)
@@ -67,11 +67,11 @@ def convergence(totals: DataFrame) -> DataFrame:
 
 def edition_convergence_week(spark: SparkSession, root: str) -> DataFrame:
     """For every 2020 week of an area, the first edition after which its total stops changing."""
-    return convergence(edition_totals(load_landing(spark, root)))
+    return convergence(*edition_totals(load_landing(spark, root)))
 
 
-def lag_profile(totals: DataFrame, max_lag: int = 4) -> DataFrame:
-    latest = totals.groupBy("area_code").agg(F.max("edition_week").alias("latest"))
+def lag_profile(totals: DataFrame, editions: DataFrame, max_lag: int = 4) -> DataFrame:
+    latest = editions.groupBy("area_code").agg(F.max("edition_week").alias("latest"))
     t = totals.where(F.col("week").isNotNull()).join(latest, "area_code")
     final = (t.where(F.col("edition_week") == F.col("latest"))
              .select("area_code", "week", F.col("total").alias("latest_total")))
@@ -86,4 +86,4 @@ def lag_profile(totals: DataFrame, max_lag: int = 4) -> DataFrame:
 
 def registration_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     """How complete each week's count is in the editions 0-4 weeks after it, against the newest."""
-    return lag_profile(edition_totals(load_landing(spark, root)))
+    return lag_profile(*edition_totals(load_landing(spark, root)))
