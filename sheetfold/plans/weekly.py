@@ -23,9 +23,10 @@ from sheetfold.functions.cells import strict_sum
 from sheetfold.operators.blocks import block_rows, release_sections, value_cells
 from sheetfold.operators.layouts import Layouts, dispatch_layouts
 from sheetfold.session import fresh_path, stage_table
-from sheetfold.sources.listing import CURRENT_YEAR, main_sheet_names, release_manifest
+from sheetfold.sources.listing import (CURRENT_YEAR, main_sheet_names, newest_edition_manifest,
+                                       release_manifest)
 from sheetfold.sources.sinks import (AGE_GENDER_SCHEMA, AGE_SCHEMA, REGION_SCHEMA,
-                                     read_dataset, write_dataset)
+                                     read_dataset, write_and_read, write_dataset)
 from sheetfold.sources.tables import Landing, load_landing
 
 DATASETS = ("region", "age", "age_gender")
@@ -153,16 +154,17 @@ def age_gender_from_blocks(blocks: DataFrame) -> DataFrame:
 
 def by_region(landing: Landing, edition: int | None = None) -> DataFrame:
     """The by-region dataset; ``edition`` overrides the weekly 2020 edition it reads."""
-    editions = {"region": edition} if edition else None
-    return region_from_blocks(Releases.of(landing, ["region"], editions).blocks())
+    return build(landing, "region", edition)
 
 
-def by_age(landing: Landing) -> DataFrame:
-    return age_from_blocks(Releases.of(landing, ["age"]).staged_blocks())
+def by_age(landing: Landing, edition: int | None = None) -> DataFrame:
+    """The by-age dataset; ``edition`` overrides the weekly 2020 edition it reads."""
+    return build(landing, "age", edition)
 
 
-def by_age_gender(landing: Landing) -> DataFrame:
-    return age_gender_from_blocks(Releases.of(landing, ["age_gender"]).staged_blocks())
+def by_age_gender(landing: Landing, edition: int | None = None) -> DataFrame:
+    """The by-age-and-gender dataset; ``edition`` overrides the weekly 2020 edition it reads."""
+    return build(landing, "age_gender", edition)
 
 
 # Builder, schema, and whether the builder reads its blocks in more than one branch.
@@ -173,13 +175,16 @@ BUILDERS = {
 }
 
 
+def build(landing: Landing, dataset: str, edition: int | None = None) -> DataFrame:
+    """One weekly dataset, from its usual weekly 2020 edition or from ``edition``."""
+    builder, schema, branches = BUILDERS[dataset]
+    releases = Releases.of(landing, [dataset], {dataset: edition} if edition else None)
+    return builder(releases.staged_blocks() if branches else releases.blocks()).select(*schema.fieldNames())
+
+
 def build_and_store(spark: SparkSession, landing: Landing, dataset: str, path: str) -> DataFrame:
     """Build one dataset, write it partitioned by year (replacing the folder) and read it back."""
-    builder, schema, branches = BUILDERS[dataset]
-    releases = Releases.of(landing, [dataset])
-    blocks = releases.staged_blocks() if branches else releases.blocks()
-    write_dataset(builder(blocks).select(*schema.fieldNames()), path)
-    return read_dataset(spark, path, schema)
+    return write_and_read(spark, build(landing, dataset), path, BUILDERS[dataset][1])
 
 
 def weekly_deaths_by_region(spark: SparkSession, root: str) -> DataFrame:
@@ -231,3 +236,18 @@ def refresh_all_weekly_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the three weekly datasets and report rows, null counts and totals per year."""
     return refresh_weekly_datasets(spark, load_landing(spark, root),
                                    fresh_path(spark, "refresh_all_weekly_datasets"))
+
+
+def age_datasets_newest_edition(spark: SparkSession, root: str) -> DataFrame:
+    """Both age datasets with 2020 taken from each area's newest weekly edition.
+
+    They are written partitioned by year and returned together; ``gender`` is null in by-age rows.
+    """
+    landing = load_landing(spark, root)
+    datasets = ["age", "age_gender"]
+    blocks = Releases.from_manifest(landing, newest_edition_manifest(landing.workbooks, datasets)).staged_blocks()
+    out = fresh_path(spark, "age_datasets_newest_edition")
+    age, age_gender = (write_and_read(spark, BUILDERS[d][0](blocks), f"{out}/{d}", BUILDERS[d][1])
+                       .withColumn("dataset", F.lit(d)) for d in datasets)
+    return (age_gender.unionByName(age, allowMissingColumns=True)
+            .select("dataset", "area_code", "age", "gender", "week", "deaths", "year"))

@@ -136,6 +136,19 @@ def weekly_editions(workbooks: DataFrame, require_rows: DataFrame | None = None)
                     main_sheet_name(F.lit(CURRENT_YEAR)).alias("sheet")))
 
 
+def newest_edition_manifest(workbooks: DataFrame, datasets: list[str]) -> DataFrame:
+    """As ``release_manifest``, but 2020 comes from each area's newest weekly edition.
+
+    The newest edition counts even if it has no decoded rows; no older one steps in.
+    """
+    earlier = release_manifest(workbooks, last_year=CURRENT_YEAR - 1).where(F.col("dataset").isin(*datasets))
+    # Only names with a two-digit edition are weekly editions.
+    named = weekly_editions(workbooks).where(F.col("file_name") == release_file_name("year", "edition_week"))
+    newest = (pick_latest(named, ["area_code"], ["edition_week"])
+              .withColumn("dataset", F.explode(F.array(*[F.lit(d) for d in datasets]))))
+    return earlier.unionByName(newest.select(*earlier.columns))
+
+
 def decoded_workbooks(sheet_rows: DataFrame) -> DataFrame:
     """Distinct workbook ids that have decoded rows (partial aggregation before the shuffle)."""
     return sheet_rows.select("workbook_id").distinct()

@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from sheetfold.plans.store import replace_areas
+from sheetfold.plans.store import column_levels
+from sheetfold.sources.area_table import read_areas, replace_areas
 from sheetfold.sources.sinks import REGION_SCHEMA, read_dataset, write_dataset
 from sheetfold.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 
@@ -21,13 +22,21 @@ def test_second_write_replaces(spark, tmp_path):
 
 
 def test_replace_areas_keeps_other_areas(spark, tmp_path):
-    stored = spark.createDataFrame(ROWS, REGION_SCHEMA)
-    fresh = spark.createDataFrame([("A1", "North", 1, 9, "2020", "A1R1"),
-                                   ("C3", "East", 1, 1, "2020", "C3R1")], REGION_SCHEMA)
-    areas = spark.createDataFrame([("A1",)], "area_code string")
-    merged = replace_areas(stored, fresh, areas)
-    assert sorted(tuple(r) for r in merged.collect()) == sorted(
-        [("A1", "North", 1, 9, "2020", "A1R1"), ("B2", "South", 1, 7, "2020", "B2R1")])
+    path = str(tmp_path / "table")
+    assert read_areas(spark, path, REGION_SCHEMA).count() == 0
+    replace_areas(spark.createDataFrame(ROWS, REGION_SCHEMA), spark.createDataFrame([("A1",), ("B2",)], "area_code string"), path)
+    assert Counter(tuple(r) for r in read_areas(spark, path, REGION_SCHEMA).collect()) == Counter(ROWS)
+    fresh = spark.createDataFrame([("C3", "East", 1, 1, "2020", "C3R1"), ("D4", "West", 1, 1, "2020", "D4R1")], REGION_SCHEMA)
+    # A1 is left without rows, and D4 is not among the areas to replace.
+    replace_areas(fresh, spark.createDataFrame([("A1",), ("C3",), ("C3",)], "area_code string"), path)
+    assert sorted(tuple(r) for r in read_areas(spark, path, REGION_SCHEMA).collect()) == sorted(
+        [("B2", "South", 1, 7, "2020", "B2R1"), ("C3", "East", 1, 1, "2020", "C3R1")])
+
+
+def test_levels_put_declared_values_first(spark):
+    rows = spark.createDataFrame([("85<",), ("b",), ("a",), ("a",), (None,)], "age string")
+    got = {r.level: r.position for r in column_levels(rows, "age").collect()}
+    assert got == {"<1": 1, "1-14": 2, "15-44": 3, "45-64": 4, "65-74": 5, "75-84": 6, "85<": 7, "a": 8, "b": 9}
 
 
 def test_snapshots_advance(spark, tmp_path):
