@@ -25,7 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.llm.signature_tree import spanning_links
@@ -37,6 +37,8 @@ from sheetfold.session import ship_library, stage_table
 CHUNK_NGRAMS = 2_000_000
 #: Pairs of sets that a task gathers before it reduces them to a spanning forest and sends them on.
 FOREST_PAIRS = 4_000_000
+#: Hash buckets in which n-grams are counted to tell rare from frequent ones (8 bytes each, sent to every task).
+RARITY_BUCKETS = 1 << 20
 
 
 def most_differences(total: int, percent: int) -> int:
@@ -271,28 +273,48 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_ngrams", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _bucket_counts(members: DataFrame) -> np.ndarray:
+    """How many n-grams of all sets fall in each of ``RARITY_BUCKETS`` hash buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(RARITY_BUCKETS, np.int64)
+        for batch in batches:
+            for tokens in batch.column(0).to_pylist():
+                np.add.at(held, _buckets(np.frombuffer(tokens, np.uint64)), 1)
+        used = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["bucket", "n"])
+
+    found = (members.select("tokens").mapInArrow(count, "bucket long, n long")
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(RARITY_BUCKETS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _buckets(tokens: np.ndarray) -> np.ndarray:
+    return (mix(tokens) % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+
+
 def _rare_meetings(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (src, dst) that connect all sets with one of their rarest n-grams in common."""
+    """Pairs of sets (src, dst) that connect all sets with one of their rarest n-grams in common.
+
+    Any order of n-grams that is the same for all sets finds every link. Here it is that of the counts of
+    their buckets: a frequent n-gram never seems rare, and the counts have a fixed size.
+    """
+    counts = members.sparkSession.sparkContext.broadcast(_bucket_counts(members))
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, n, tokens in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-                held = np.frombuffer(tokens, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(n, key, np.int64)), pa.array(np.full(n, n, np.int64))],
-                                                 names=["token", "set_key", "n_ngrams"])
-
-    tokens = members.select("set_key", "n_ngrams", "tokens").mapInArrow(spread, "token long, set_key long, n_ngrams long")
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n_sets")).where("n_sets > 1")
-    # An n-gram that no other set has is rarer than all shared ones and meets nothing.
-    by_set = Window.partitionBy("set_key")
-    rarest = (tokens.join(shared, "token")
-              .withColumn("n_shared", F.count(F.lit(1)).over(by_set))
-              .withColumn("place", F.row_number().over(by_set.orderBy("n_sets", "token")) + F.col("n_ngrams") - F.col("n_shared"))
-              .where(F.col("place") <= F.floor(F.col("n_ngrams") * (100 - percent) / 100) + 1)
-              .select("token", "set_key"))
-    rarest = stage_table(rarest, "ngram-rarest")
-    first = rarest.groupBy("token").agg(F.min("set_key").alias("dst"))
-    return rarest.join(first, "token").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct()
+            for key, tokens in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
+                held = np.frombuffer(tokens, np.uint64)
+                order = np.lexsort((held, counts.value[_buckets(held)]))
+                chosen = held[order[:len(held) * (100 - percent) // 100 + 1]].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), key, np.int64))],
+                                                 names=["token", "set_key"])
+
+    met = stage_table(members.select("set_key", "tokens").mapInArrow(rarest, "token long, set_key long"), "ngram-rarest")
+    first = met.groupBy("token").agg(F.min("set_key").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return met.join(first, "token").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct()
 
 
 def _first_meetings(placed: DataFrame, percent: int) -> DataFrame:
