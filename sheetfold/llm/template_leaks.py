@@ -1,8 +1,9 @@
 """Benchmark questions found in documents, also when their numbers, names or units were changed.
 
-Texts are turned into templates: numbers, names and units become typed slots. Windows of a
-template are hashed and joined with those of the benchmark. A match counts only if the slots agree:
-within one copy, each value of the question stands for one value of the document throughout.
+Texts are turned into templates: numbers, names and units become typed slots. Windows of the
+plain words and of the template are hashed and joined with those of the benchmark, so that capitals make
+no difference. A match counts only if the slots agree: within one copy, each value of the question stands
+for one value of the document throughout.
 Everything runs as DataFrame expressions.
 """
 
@@ -35,7 +36,7 @@ def _marked(text: Column) -> Column:
     out = F.regexp_replace(F.coalesce(text, F.lit("")), _SLOT, "")
     out = F.regexp_replace(out, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", _NAME)
     out = F.regexp_replace(out, r"(?<![\p{L}\p{N}.,])\d+(?:[.,]\d+)*", _NUMBER + "$0")
-    out = F.regexp_replace(out, rf"(?<=\d) ?(?=(?:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + _UNIT)
+    out = F.regexp_replace(out, rf"(?<=\d) ?(?=(?i:{UNITS})(?![\p{{L}}\p{{N}}]))", " " + _UNIT)
     # A decimal point or comma stays inside its number.
     out = F.regexp_replace(F.lower(out), rf"(?:(?<!\d)[.,]|[.,](?!\d)|[^\p{{L}}\p{{M}}\p{{N}}.,{_NAME}{_NUMBER}{_UNIT}])+", " ")
     return F.trim(out)
@@ -46,20 +47,30 @@ def marked_words(text: Column) -> Column:
     return F.split(_marked(text), " +")
 
 
-def template_words(text: Column) -> Column:
+def _plain_words(marked: Column) -> Column:
+    """The words of a marked text without the marks."""
+    return F.split(F.translate(marked, _NAME + _NUMBER + _UNIT, ""), " +")
+
+
+def _template_words(marked: Column) -> Column:
     """The same words with every slot reduced to its mark."""
-    return F.split(F.regexp_replace(_marked(text), rf"({_SLOT})[^ ]*", "$1"), " +")
+    return F.split(F.regexp_replace(marked, rf"({_SLOT})[^ ]*", "$1"), " +")
 
 
-def template_windows(words: Column, width: int = WINDOW) -> Column:
+def word_windows(words: Column, width: int = WINDOW) -> Column:
     """The hash of each run of ``width`` words; empty for shorter texts."""
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    words = rows.select(key, template_words(F.col("text")).alias("words"))
-    return words.select(key, F.posexplode(template_windows(F.col("words"))).alias("at", "window"))
+    """Every window twice: with its plain words (``plain``), and as a template."""
+    marked = rows.select(key, _marked(F.col("text")).alias("marked"))
+    forms = marked.select(key, F.explode(F.array(
+        F.struct(F.lit(True).alias("plain"), _plain_words(F.col("marked")).alias("words")),
+        F.struct(F.lit(False).alias("plain"), _template_words(F.col("marked")).alias("words")))).alias("form"))
+    return (forms.select(key, "form.plain", "form.words")
+            .select(key, "plain", F.posexplode(word_windows(F.col("words"))).alias("at", "window")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -73,7 +84,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("string").alias("text"))
     wanted = stage_table(_windows(items, "item_id").withColumnRenamed("at", "item_at"), "benchmark-windows")
     known = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
-    hits = stage_table(_windows(docs, "doc_id").join(known, "window").select("doc_id", "item_id", "at", "item_at"), "template-hits")
+    hits = stage_table(_windows(docs, "doc_id").join(known.drop("plain"), "window")
+                       .select("doc_id", "item_id", "at", "item_at"), "template-hits")
     sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_item"))
     copy = ["doc_id", "item_id", "shift"]
     placed = hits.withColumn("shift", F.col("at") - F.col("item_at"))

@@ -183,6 +183,13 @@ def test_template_leaks_follow_changed_slots(spark):
     assert sorted(str(r.doc_id) for r in template_leaks.drop_leaks(docs, items).collect()) == ["2", "3", "4", "None"]
 
 
+def test_template_leaks_ignore_capitals(spark):
+    asked = "When Anna met Boris in Cairo, did Diego or Elena tell Farid that Greta and Henri had left Izmir with Jonas for 5 km?"
+    docs = spark.createDataFrame([(1, asked.lower()), (2, asked.upper()), (3, asked)], "doc_id long, text string")
+    found = template_leaks.find_leaks(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.share) for r in found} == {(1, 1.0), (2, 1.0), (3, 1.0)}
+
+
 def test_warc_round_trip(spark):
     html = [None, "", "short", "short", "é" * 80, "é" * 80, "x" * 100, "y" * 99, "y" * 99, "a\r\n\r\nb" * 50, "é" * 80]
     pages = spark.createDataFrame([(k, None if k == 2 else f"http://a b/{k}\n", h) for k, h in enumerate(html)], "page_id long, url string, html string")
