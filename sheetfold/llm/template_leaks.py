@@ -1,9 +1,9 @@
 """Benchmark questions found in documents, also when their numbers, names or units were changed.
 
 Texts are turned into templates: numbers, names and units become typed slots. Windows of the
-plain words and of the template are hashed and joined with those of the benchmark, so that capitals make
-no difference. A match counts only if the slots agree: within one copy, each value of the question stands
-for one value of the document throughout.
+plain words and of the template are hashed and joined with those of the benchmark. Windows with equal
+words always count, whatever their capitals. Those that match by template alone count only if the slots
+agree: within one copy, each value of the question stands for one value of the document throughout.
 Everything runs as DataFrame expressions.
 """
 
@@ -77,19 +77,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     """Pairs of a document and a benchmark item that it contains.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. Returns doc_id, item_id, n_windows (of the
-    item, found with consistent slots) and share. Rows with null ids are ignored, null texts match
+    item, found with equal words or consistent slots) and share. Rows with null ids are ignored, null texts match
     nothing, and neither do items of fewer than eight words. Rows with equal ids count as one text.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("string").alias("text"))
     wanted = stage_table(_windows(items, "item_id").withColumnRenamed("at", "item_at"), "benchmark-windows")
     known = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
-    hits = stage_table(_windows(docs, "doc_id").join(known.drop("plain"), "window")
-                       .select("doc_id", "item_id", "at", "item_at"), "template-hits")
+    hits = stage_table(_windows(docs, "doc_id").drop("plain").join(known, "window")
+                       .select("doc_id", "item_id", "at", "item_at", "plain"), "template-hits")
     sizes = wanted.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_item"))
     copy = ["doc_id", "item_id", "shift"]
     placed = hits.withColumn("shift", F.col("at") - F.col("item_at"))
-    found = (placed.join(_inconsistent(placed, docs, items), copy, "left_anti")
+    # A plain window of an item has no marks, so whatever equals it has the same words.
+    by_template = placed.where("not plain").join(_inconsistent(placed, docs, items), copy, "left_anti")
+    found = (placed.where("plain").unionByName(by_template)
              .groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n_windows")).join(sizes, "item_id"))
     return (found.withColumn("share", F.col("n_windows") / F.col("n_item")).where(F.col("share") >= least_share)
             .select("doc_id", "item_id", "n_windows", "share"))

@@ -176,11 +176,14 @@ def test_template_leaks_follow_changed_slots(spark):
     asked = "A train leaves Paris at 9 with 120 people and then 120 more people board, so how many people ride to Rome at 9?"
     changed = asked.replace("120", "77").replace("Paris", "Berlin").replace("9", "4")
     torn = asked.replace("120 people", "33 people", 1)
-    docs = spark.createDataFrame([(1, f"Some words first. {changed} And more."), (2, torn), (3, None), (4, "x " * 5000), (None, asked), (5, asked)],
-                                 "doc_id long, text string")
+    mixed = changed.replace("77 people", "33 people", 1)
+    docs = spark.createDataFrame([(1, f"Some words first. {changed} And more."), (2, torn), (3, None), (4, "x " * 5000), (None, asked), (5, asked),
+                                  (6, mixed)], "doc_id long, text string")
     items = spark.createDataFrame([(1, asked), (2, None), (3, "too short")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in template_leaks.find_leaks(docs, items).collect()} == {(1, 1), (5, 1)}
-    assert sorted(str(r.doc_id) for r in template_leaks.drop_leaks(docs, items).collect()) == ["2", "3", "4", "None"]
+    found = {(r.doc_id, r.item_id): r.n_windows for r in template_leaks.find_leaks(docs, items).collect()}
+    # The copy with one changed number keeps the windows that are equal word for word.
+    assert found == {(1, 1): 17, (2, 1): 9, (5, 1): 17}
+    assert sorted(str(r.doc_id) for r in template_leaks.drop_leaks(docs, items).collect()) == ["3", "4", "6", "None"]
 
 
 def test_template_leaks_ignore_capitals(spark):
