@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm.lines import key_hash, line_key, without_lines
 from sheetfold.llm.text_statistics import COUNTS, count_text
-from sheetfold.llm.words import each_word_hashes, mix
+from sheetfold.llm.words import each_word_hashes, mix, window_hashes
 from sheetfold.session import ship_library, stage_table
 
 #: A line is boilerplate if more than this share of the host's different documents hold it ...
@@ -26,16 +26,37 @@ LINE_DOCUMENTS = 20
 #: A document is depleted if fewer words than this remain, or less than this share of them.
 WORDS_LEFT = 10
 SHARE_LEFT = 0.3
+#: Texts are near copies if one of this many bands of minima over their word sequences is equal ...
+BANDS = 16
+#: ... each of this many minima: nearly always with 80% of the sequences in common, seldom with 30%.
+BAND_MINIMA = 5
+BAND_WORDS = 3
+
+_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, BANDS * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def near_copy_bands(words: np.ndarray) -> np.ndarray:
+    """Hashes of which near copies of a text share one at least; none for a text without words."""
+    windows = window_hashes(words, min(BAND_WORDS, len(words))) if len(words) else words
+    if not len(windows):
+        return np.zeros(0, np.int64)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(windows), 512):  # pieces that stay in CPU caches
+        np.minimum(least, (windows[at:at + 512, None] * _FACTORS).min(axis=0), out=least)
+    parts = mix(least + np.arange(len(least), dtype=np.uint64)).reshape(BANDS, BAND_MINIMA)
+    return mix(parts.sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
 def _profiles(docs: DataFrame, host: str) -> DataFrame:
-    """Per row: its counts, a hash of its content, and the key hash and word count of its lines."""
+    """Per row: its counts, hashes of its content, and the key hash and word count of its lines."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column(2).to_pylist()]
-            counts, contents, hashes, sizes = [], [], [], []
-            for text, words in zip(texts, each_word_hashes(texts), strict=True):
+            counts, contents, bands, hashes, sizes = [], [], [], [], []
+            lowered = each_word_hashes([t.lower() for t in texts])
+            for text, words, lower in zip(texts, each_word_hashes(texts), lowered, strict=True):
+                bands.append(near_copy_bands(lower))
                 counts.append(count_text(text, words))
                 order = mix(words + np.arange(len(words), dtype=np.uint64))
                 contents.append(int(order.sum(dtype=np.uint64).view(np.int64)))
@@ -49,13 +70,29 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
             columns = np.array(counts, np.int64).reshape(-1, len(COUNTS)).T
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:2], *map(pa.array, columns), pa.array(contents, pa.int64()),
-                 pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64()))],
-                names=["doc_id", "host", *COUNTS, "content", "lines", "line_words"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(hashes, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64()))],
+                names=["doc_id", "host", *COUNTS, "content", "bands", "lines", "line_words"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                         F.col("text").cast("binary"))
             .mapInArrow(profile, "doc_id long, host string, " + ", ".join(f"{c} long" for c in COUNTS)
-                        + ", content long, lines array<long>, line_words array<long>"))
+                        + ", content long, bands array<long>, lines array<long>, line_words array<long>")
+            .withColumn("content", F.xxhash64("host", "content")))
+
+
+def _near_copies(rows: DataFrame) -> DataFrame:
+    """Contents with near copies in their host, each with the ``original`` that counts for its group."""
+    bands = (rows.select("content", "host", F.explode("bands").alias("band"))
+             .select("content", F.xxhash64("host", "band").alias("band")))
+    shared = (bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"))
+              .where("low < high").select("band"))
+    links = stage_table(bands.join(shared, "band").distinct(), "near-copy-links")
+    groups = links.select("content", F.col("content").alias("original")).distinct()
+    # Most copies share a band with each other; the second step reaches those that share one with these.
+    for _ in range(2):
+        least = links.join(groups, "content").groupBy("band").agg(F.min("original").alias("original"))
+        groups = stage_table(links.join(least, "band").groupBy("content").agg(F.min("original").alias("original")), "near-copies")
+    return groups
 
 
 def judge_documents(docs: DataFrame, host: str = "source", line_share: float = LINE_SHARE,
@@ -63,16 +100,18 @@ def judge_documents(docs: DataFrame, host: str = "source", line_share: float = L
                     share_left: float = SHARE_LEFT) -> DataFrame:
     """Counts, common lines and a verdict for every row of ``docs``.
 
-    Lines are compared without white space at both ends and with A-Z lower-cased. Exact copies
-    of a text count as one document, so that copying alone makes no line boilerplate. Null texts
+    Lines are compared without white space at both ends and with A-Z lower-cased. Exact and near
+    copies of a text count as one document, so that copying alone makes no line boilerplate. Null texts
     have no words and fail; a null host is a host of its own. Returns doc_id, the text's counts,
     ``base_failed`` (under 10 words, or over a fifth of the words in repeated passages),
     ``common_lines`` (key hashes of the lines to remove, or null) and ``kept``.
     """
     ship_library(docs.sparkSession)
     rows = stage_table(_profiles(docs, host).withColumn("row_id", F.monotonically_increasing_id()), "line-quality")
-    lines = rows.select("row_id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    hosts = rows.groupBy("host").agg(F.count_distinct("content").alias("n_docs"))
+    counted = (rows.select("row_id", "host", "content", "lines", "line_words").join(_near_copies(rows), "content", "left")
+               .withColumn("content", F.coalesce("original", "content")))
+    lines = counted.select("row_id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    hosts = counted.groupBy("host").agg(F.count_distinct("content").alias("n_docs"))
     common = (lines.select("host", "line.lines", "content").distinct().groupBy("host", "lines").count()
               .where(F.col("count") > line_documents).join(hosts, "host")
               .where(F.col("count") > line_share * F.col("n_docs")).select("host", "lines"))
@@ -80,7 +119,7 @@ def judge_documents(docs: DataFrame, host: str = "source", line_share: float = L
                .groupBy("row_id").agg(F.sum("line_words").alias("removed_words"), F.collect_list("lines").alias("common_lines")))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (rows.drop("lines", "line_words", "content").join(removed, "row_id", "left")
+    return (rows.drop("lines", "line_words", "content", "bands").join(removed, "row_id", "left")
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~base_failed & (left >= words_left) & (left >= share_left * F.col("n_words")))
             .drop("row_id", "removed_words"))

@@ -91,6 +91,21 @@ def test_line_quality_counts_and_verdicts(spark):
     assert len(good) == 59 and notice not in good[3] and "w3x0" in good[3]
 
 
+def test_line_quality_counts_near_copies_once(spark):
+    rng = random.Random(5)
+    base = words(rng, 120)
+    texts = [words(rng, 60) for _ in range(540)]
+    for _ in range(60):
+        copy = list(base)
+        for _ in range(2):
+            copy[rng.randrange(120)] = "new" + str(rng.randrange(9999))
+        texts.append(copy)
+    lines = ["\n".join(" ".join(t[k:k + 12]) for k in range(0, len(t), 12)) for t in texts]
+    docs = spark.createDataFrame([(k, t, None, "host", 0, 1, "") for k, t in enumerate(lines)], DOCS)
+    good = corpus_pipeline.quality_rules(spark, docs, "")
+    assert {r.doc_id: r.text for r in good.collect()} == dict(enumerate(lines))
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://a.com/x", "https://www.Example.com/en/1?q#f", "http://m.example.com/en/1", "http://b.net/es/", "http://xcom/", None,
             "no scheme", "http://c.org", "http://notexample.com/en/", "http://b.net/de/?a=/es/", "ftp://x?y=://z.com/"]
