@@ -38,12 +38,31 @@ def to_count(c) -> Column:
     ``Inf``), and the truncated value must lie within +-2147483647.
     """
     t = trimmed(c)
-    # The cast rounds what it can't hold, so the fraction is cut off as text; $10 is the sign and a zero.
-    exact = F.regexp_replace(t, r"^([+-]?)([0-9]*)[.][0-9]*$", "$10$2").try_cast("decimal(38,18)")
+    # Casts round what they can't hold. So the fraction is cut off as text; $10 is the sign and a zero.
+    plain = F.regexp_replace(t, r"^([+-]?)([0-9]*)[.][0-9]*$", "$10$2")
+    exact = F.when(F.contains(F.lower(t), F.lit("e")), _moved_point(t)).otherwise(plain).try_cast("decimal(38,0)")
     return F.when(t.rlike(NUMERAL_PATTERN) & (exact > -(COUNT_LIMIT + 1)) & (exact < COUNT_LIMIT + 1),
                   exact.cast("int"))
 
 
+def _moved_point(t: Column) -> Column:
+    """The whole part of a numeral with an exponent, as text without one.
+
+    Exponents beyond what a count can hold give 0 or a number that is out of range.
+    """
+    def part(n: int) -> Column:
+        return F.regexp_extract(t, r"^([+-]?)([0-9]*)[.]?([0-9]*)[eE]([+-]?[0-9]+)$", n)
+
+    digits = F.concat(part(2), part(3))
+    # Without its leading zeros, a number of more than ten digits before the point is too large anyway.
+    significant = F.regexp_replace(digits, "^0+", "")
+    before = F.length(significant) - F.length(part(3)) + part(4).try_cast("decimal(38,0)")
+    size = F.least(F.greatest(F.coalesce(before, F.when(part(4).startswith("-"), F.lit(0)).otherwise(F.lit(11))), F.lit(0)),
+                   F.lit(11)).cast("int")
+    whole = F.rpad(F.substring(significant, F.lit(1), size), size, F.lit("0"))
+    return F.when(significant == "", F.lit("0")).otherwise(F.concat(part(1), F.lit("0"), whole))
+
+
 def to_double(c) -> Column:
     """Read a plain numeral as the nearest double; empty, malformed or overflowing text is null."""
     t = trimmed(c)

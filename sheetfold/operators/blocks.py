@@ -35,17 +35,18 @@ def distinct_sheet_rows(sheet_rows: DataFrame, sheets: list[str] | None = None,
 
 
 def release_sections(sheet_rows: DataFrame, dispatched: DataFrame, layouts: Layouts,
-                     sheets: list[str] | None = None) -> DataFrame:
+                     sheets: list[str] | None = None, keys: tuple[str, ...] = SECTION_KEYS) -> DataFrame:
     """Main-sheet rows of every dispatched release from its header row to its last block row.
 
+    A release that is dispatched with several layouts needs ``keys`` that tell them apart.
     Adds ``header`` (the raw cells of the header row, null if absent) and ``width`` (the most
     cells of any row from the header row to the last block row).
     """
     rows = chosen_sheet_rows(sheet_rows, sheets, layouts.max_row)
     joined = rows.join(dispatched, ["workbook_id", "sheet"])
     joined = (joined.where(F.col("row_idx").between(F.least("header_row", "first_row"), F.col("last_row")))
-              .repartition("workbook_id").dropDuplicates([*SECTION_KEYS, "row_idx"]))
-    section = Window.partitionBy(*SECTION_KEYS)
+              .repartition("workbook_id").dropDuplicates([*keys, "row_idx"]))
+    section = Window.partitionBy(*keys)
     is_header = F.col("row_idx") == F.col("header_row")
     return (joined
             .withColumn("header", F.first(F.when(is_header, F.col("cells")), ignorenulls=True).over(section))

@@ -19,11 +19,11 @@ COLUMN_FIELDS = ("id_col", "label_col", "first_value_col")
 
 @dataclass
 class Layouts:
-    """Checked layout tables and the last sheet row any layout reaches."""
+    """Checked layout tables and the last sheet row any layout reaches (None: no limit)."""
 
     row_layouts: DataFrame
     column_layouts: DataFrame
-    max_row: int
+    max_row: int | None
 
     @classmethod
     def of(cls, row_layouts: DataFrame, column_layouts: DataFrame) -> "Layouts":

@@ -110,19 +110,26 @@ def wide_counts_to_long(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("area_code", "dataset", "year", "row_idx", "position", "week", "deaths")
 
 
+def wide_weeks(blocks: DataFrame) -> DataFrame:
+    """Block rows with the columns week_1 to week_53: the count under the first header that reads as that week."""
+    def values(cells: F.Column) -> F.Column:
+        return F.transform(F.slice(cells, F.col("first_value_col"), F.size(cells)), to_count)
+
+    found = blocks.withColumn("_weeks", values(F.coalesce("header", F.array().cast("array<string>")))) \
+        .withColumn("_counts", values(F.col("cells")))
+
+    def count_of(week: int) -> F.Column:
+        position = F.array_position("_weeks", F.lit(week)).cast("int")
+        return F.when(position > 0, F.get("_counts", position - 1))
+
+    return found.select("area_code", "year", "row_idx",
+                        F.when(F.col("id_col").isNull(), F.lit("")).otherwise(F.col("id_text")).alias("reg_id"),
+                        F.col("label").alias("reg_nm"), *[count_of(n).alias(f"week_{n}") for n in range(1, MAX_WEEKS + 1)])
+
+
 def wide_weekly_block(spark: SparkSession, root: str) -> DataFrame:
     """Sub-region block rows with one named count column per week number, aligned across eras."""
-    blocks = Releases.of(load_landing(spark, root), ["region"]).blocks()
-    rows = long_rows(blocks.withColumn("era_id", F.when(F.col("id_col").isNull(), F.lit(""))
-                                       .otherwise(F.col("id_text"))), ["era_id"])
-    keys = ["area_code", "year", "row_idx", "era_id", "label"]
-    # Columns whose header is not a week number 1..53 are left out; their rows still appear.
-    wide = (rows.withColumn("_week", F.when(F.col("week").between(1, MAX_WEEKS), F.col("week")))
-            .groupBy(*keys).pivot("_week", list(range(1, MAX_WEEKS + 1)))
-            .agg(F.min_by("deaths", "position")))
-    weeks = [F.col(f"`{n}`").cast("int").alias(f"week_{n}") for n in range(1, MAX_WEEKS + 1)]
-    return wide.select("area_code", "year", "row_idx", F.col("era_id").alias("reg_id"),
-                       F.col("label").alias("reg_nm"), *weeks)
+    return wide_weeks(Releases.of(load_landing(spark, root), ["region"]).blocks())
 
 
 def count_text_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -164,18 +171,9 @@ def expected_age_labels(year: str) -> F.Column:
         .otherwise(F.array(*[F.lit(x) for x in FINE_AGE_LABELS_2020]))
 
 
-def layout_checks(landing: Landing) -> DataFrame:
-    """Per chosen workbook: main sheet present, header, age, age-gender and region blocks in place."""
-    chosen = chosen_workbooks(landing)
-    per_dataset = chosen.select("*", F.explode(F.array(*[F.lit(d) for d in DATASETS])).alias("dataset"))
-    rel = Releases.from_manifest(landing, per_dataset)
-    sections = rel.sections()
-    blocks = block_rows(sections)
-    headers = (sections.where((F.col("row_idx") == F.col("header_row")) & (F.col("dataset") == "region"))
-               .withColumn("weeks", weeks_in_year("year"))
-               .select("workbook_id", header_matches("cells", "first_value_col", "weeks").alias("header_ok"))
-               .dropDuplicates(["workbook_id"]))
-    per_block = blocks.groupBy("workbook_id", "dataset").agg(
+def block_checks(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: whether the age, age-gender and region blocks hold the expected labels."""
+    per_block = blocks.groupBy(*keys, "dataset").agg(
         F.first("year").alias("year"),
         ordered_labels(F.lit(True)).alias("labels"),
         ordered_labels(F.col("row_idx") < F.col("gap_first")).alias("men"),
@@ -183,7 +181,7 @@ def layout_checks(landing: Landing) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count("label").alias("n_labels"),
         F.first(F.col("last_row") - F.col("first_row") + 1).alias("expected_rows"))
-    ok = (per_block.groupBy("workbook_id").agg(
+    return (per_block.groupBy(*keys).agg(
         F.max(F.when(F.col("dataset") == "age", F.col("labels") == expected_age_labels("year"))).alias("age_ok"),
         F.max(F.when(F.col("dataset") == "age_gender",
                      (F.col("men") == expected_age_labels("year")) & (F.col("women") == expected_age_labels("year"))))
@@ -191,6 +189,23 @@ def layout_checks(landing: Landing) -> DataFrame:
         F.max(F.when(F.col("dataset") == "region",
                      (F.col("n_rows") == F.col("expected_rows")) & (F.col("n_labels") == F.col("n_rows"))))
         .alias("region_ok")))
+
+
+def with_every_dataset(workbooks: DataFrame) -> DataFrame:
+    """Each workbook once for every dataset, as its main sheet holds the blocks of all of them."""
+    return workbooks.select("*", F.explode(F.array(*[F.lit(d) for d in DATASETS])).alias("dataset"))
+
+
+def layout_checks(landing: Landing) -> DataFrame:
+    """Per chosen workbook: main sheet present, header, age, age-gender and region blocks in place."""
+    chosen = chosen_workbooks(landing)
+    rel = Releases.from_manifest(landing, with_every_dataset(chosen))
+    sections = rel.sections()
+    headers = (sections.where((F.col("row_idx") == F.col("header_row")) & (F.col("dataset") == "region"))
+               .withColumn("weeks", weeks_in_year("year"))
+               .select("workbook_id", header_matches("cells", "first_value_col", "weeks").alias("header_ok"))
+               .dropDuplicates(["workbook_id"]))
+    ok = block_checks(block_rows(sections), ["workbook_id"])
     main = (distinct_sheet_rows(landing.sheet_rows, main_sheet_names())
             .join(chosen.select("workbook_id", "sheet"), ["workbook_id", "sheet"], "left_semi")
             .select("workbook_id").distinct().withColumn("has_main_sheet", F.lit(True)))
@@ -209,16 +224,20 @@ def validate_release_layouts(spark: SparkSession, root: str) -> DataFrame:
     return checks
 
 
-def shifted_layout_detection(spark: SparkSession, root: str, scan_rows: int = 10) -> DataFrame:
+def found_headers(sheet_rows: DataFrame, dispatched: DataFrame, scan_rows: int = 10) -> DataFrame:
+    """The first of the top rows of each workbook's main sheet that holds the week numbers (found_row)."""
+    return (distinct_sheet_rows(sheet_rows, main_sheet_names(), scan_rows)
+            .join(dispatched, ["workbook_id", "sheet"])
+            .withColumn("weeks", weeks_in_year("year"))
+            .where(header_matches("cells", "first_value_col", "weeks"))
+            .groupBy("workbook_id").agg(F.min("row_idx").alias("found_row")))
+
+
+def shifted_layout_detection(spark: SparkSession, root: str) -> DataFrame:
     """Where each chosen release's week header really is, and its offset from the layout."""
     landing = load_landing(spark, root)
     chosen = chosen_workbooks(landing).withColumn("dataset", F.lit("region"))
     rel = Releases.from_manifest(landing, chosen)
-    top = (distinct_sheet_rows(landing.sheet_rows, main_sheet_names(), scan_rows)
-           .join(rel.dispatched, ["workbook_id", "sheet"])
-           .withColumn("weeks", weeks_in_year("year"))
-           .where(header_matches("cells", "first_value_col", "weeks"))
-           .groupBy("workbook_id").agg(F.min("row_idx").alias("found_row")))
-    out = rel.dispatched.join(top, "workbook_id", "left")
+    out = rel.dispatched.join(found_headers(landing.sheet_rows, rel.dispatched), "workbook_id", "left")
     return out.select("workbook_id", "year", F.col("found_row").cast("int"),
                       (F.col("found_row") - F.col("header_row")).cast("int").alias("offset"))

@@ -1,4 +1,5 @@
 from sheetfold.plans import weekly
+from sheetfold.plans.sheets import wide_weeks
 from sheetfold.plans.weekly import Releases, long_rows
 
 from builders import landing, listing_row
@@ -78,3 +79,13 @@ def test_age_gender_split_and_reband(spark):
     got = sorted(tuple(r) for r in weekly.by_age_gender(land).select("age", "gender", "week", "deaths").collect())
     assert got == sorted([("<1", "Men", 1, 1), ("<1", "Men", 2, 2), ("1-14", "Men", 1, 3), ("1-14", "Men", 2, None),
                           ("85<", "Women", 1, 12), ("85<", "Women", 2, 14)])
+
+
+def test_wide_weeks_follow_the_header(spark):
+    wbs = [listing_row(1, "A1", 2012, "publishedweek2012.xls"), listing_row(2, "A1", 2017, "publishedweek522017.xls")]
+    rows = region_sheet(1, 2012, ["North", "South"], [["10", "20.0", "x"], ["7"]], header=("2", "1.0", "2"))
+    # A block without any value column still has its rows.
+    rows += [(2, "PB001", "Weekly figures 2017", 4, ["N-1", "North"])]
+    wide = wide_weeks(Releases.of(landing(spark, wbs, rows), ["region"]).blocks())
+    got = {tuple(r) for r in wide.select("year", "row_idx", "reg_id", "reg_nm", "week_1", "week_2", "week_53").collect()}
+    assert got == {(2012, 4, "", "North", 20, 10, None), (2012, 5, "", "South", None, 7, None), (2017, 4, "N-1", "North", None, None, None)}

@@ -41,3 +41,12 @@ def test_white_space_and_long_fractions(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_count("t"), to_double("t")).collect()
     assert [r[0] for r in rows] == [12, 7, 12, -3, 15, 2147483647, None, None]
     assert [r[1] for r in rows[:2]] == [12.0, 7.9]
+
+
+def test_exponents_move_the_point_without_rounding(spark):
+    cases = {"12.9999999999999999999999e0": 12, "-0.0012e5": -120, "1e-3": 0, "2147483647.9e0": 2147483647, "21474836480e-1": None,
+             "0e99999999999999999999999999999999999999999": 0, "5e99999999999999999999999999999999999999999": None,
+             "5e-99999999999999999999999999999999999999999": 0, "00000000000000000000000000000000000000000017E+1": 170, ".5e1": 5,
+             "e3": None, "1e": None, "1e1.5": None}
+    got = spark.createDataFrame([(t,) for t in cases], "t string").select("t", to_count("t").alias("n")).collect()
+    assert {r.t: r.n for r in got} == cases
