@@ -10,6 +10,9 @@ from sheetfold.functions.cells import as_col, to_double
 # The seven harmonised age bands, in their declared order (code 1 to 7).
 AGE_BANDS = ("<1", "1-14", "15-44", "45-64", "65-74", "75-84", "85<")
 
+# The genders of the age-and-gender blocks, in their declared order.
+GENDERS = ("Men", "Women")
+
 # Upper bounds closing bands 2 to 6; an upper bound of exactly 1 is band 1, above 84 is band 7.
 BAND_BREAKS = (1, 14, 44, 64, 74, 84)
 

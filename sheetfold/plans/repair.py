@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import clean_text
+from sheetfold.functions.levels import with_declared_levels
 from sheetfold.operators.blocks import SECTION_KEYS, block_rows, distinct_sheet_rows, release_sections
 from sheetfold.plans.sheets import (block_checks, expected_age_labels, found_headers, layout_checks,
                                     with_every_dataset)
@@ -101,7 +102,7 @@ def build_repaired(landing: Landing, dataset: str, repairs: Repairs) -> DataFram
     at = usable.join(repairs.found, "workbook_id", "left").withColumn("header_row", F.coalesce("found_row", "header_row"))
     releases.dispatched = moved(at, F.coalesce("row_shift", F.lit(0)))
     releases.layouts = replace(releases.layouts, max_row=None)
-    return builder(releases.staged_blocks()).select(*schema.fieldNames())
+    return with_declared_levels(builder(releases.staged_blocks()), schema)
 
 
 def weekly_deaths_by_region_repaired(spark: SparkSession, root: str) -> DataFrame:

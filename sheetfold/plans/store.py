@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.functions.bands import AGE_BANDS
+from sheetfold.functions.bands import AGE_BANDS, GENDERS
 from sheetfold.operators.ranking import consecutive_rank
 from sheetfold.plans.weekly import BUILDERS, build, by_region
 from sheetfold.session import fresh_path
@@ -45,7 +45,7 @@ def merge_region_edition(spark: SparkSession, landing: Landing, table_path: str,
 
 
 # The declared order of a column's values; values beyond these follow in code-point order.
-COLUMN_LEVELS = {"age": AGE_BANDS, "gender": ("Men", "Women")}
+COLUMN_LEVELS = {"age": AGE_BANDS, "gender": GENDERS}
 
 
 def column_levels(rows: DataFrame, column: str) -> DataFrame:

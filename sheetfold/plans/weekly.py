@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.bands import code_label, fine_band_code, recode_age
 from sheetfold.functions.cells import strict_sum
+from sheetfold.functions.levels import union_with_levels, with_declared_levels
 from sheetfold.operators.blocks import block_rows, release_sections, value_cells
 from sheetfold.operators.layouts import Layouts, dispatch_layouts
 from sheetfold.session import fresh_path, stage_table
@@ -179,7 +180,7 @@ def build(landing: Landing, dataset: str, edition: int | None = None) -> DataFra
     """One weekly dataset, from its usual weekly 2020 edition or from ``edition``."""
     builder, schema, branches = BUILDERS[dataset]
     releases = Releases.of(landing, [dataset], {dataset: edition} if edition else None)
-    return builder(releases.staged_blocks() if branches else releases.blocks()).select(*schema.fieldNames())
+    return with_declared_levels(builder(releases.staged_blocks() if branches else releases.blocks()), schema)
 
 
 def build_and_store(spark: SparkSession, landing: Landing, dataset: str, path: str) -> DataFrame:
@@ -224,7 +225,7 @@ def refresh_weekly_datasets(spark: SparkSession, landing: Landing, out_root: str
     summaries = []
     for dataset, (builder, schema, _) in BUILDERS.items():
         path = f"{out_root.rstrip('/')}/{dataset}"
-        write_dataset(builder(blocks).select(*schema.fieldNames()), path)
+        write_dataset(with_declared_levels(builder(blocks), schema), path)
         summaries.append(dataset_summary(dataset, read_dataset(spark, path, schema)))
     out = summaries[0]
     for s in summaries[1:]:
@@ -249,5 +250,5 @@ def age_datasets_newest_edition(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_path(spark, "age_datasets_newest_edition")
     age, age_gender = (write_and_read(spark, BUILDERS[d][0](blocks), f"{out}/{d}", BUILDERS[d][1])
                        .withColumn("dataset", F.lit(d)) for d in datasets)
-    return (age_gender.unionByName(age, allowMissingColumns=True)
+    return (union_with_levels(age_gender, age)
             .select("dataset", "area_code", "age", "gender", "week", "deaths", "year"))
