@@ -25,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +38,14 @@ from sheetfold.session import ship_library, stage_table
 CHUNK_NGRAMS = 2_000_000
 #: Pairs of sets that a task gathers before it reduces them to a spanning forest and sends them on.
 FOREST_PAIRS = 4_000_000
-#: Hash buckets in which n-grams are counted to tell rare from frequent ones (8 bytes each, sent to every task).
-RARITY_BUCKETS = 1 << 20
+#: n-grams of all sets in one pack. Packs ask for the counts of their n-grams together.
+PACK_NGRAMS = 1_000_000
+#: n-grams counted in one task, by range of the hash.
+RANGE_NGRAMS = 4_000_000
+#: n-grams in no more sets than this are equally rare.
+RARE = 2
+#: Routing keys that a task gathers before it sends them on.
+ROUTED_KEYS = 500_000
 
 
 def most_differences(total: int, percent: int) -> int:
@@ -149,24 +156,31 @@ def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def links(pairs: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
 
+    def routed(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
+        routes = np.concatenate(list(found.values()))
+        order = np.lexsort((keys, routes))
+        routes, keys = routes[order], keys[order]
+        # A key that many of these sets share goes on once, with the chain that ties them.
+        pairs = spanning_forest(_chained(routes, keys))
+        first = np.append(True, routes[1:] != routes[:-1])[:len(routes)]
+        yield rows(routes[first], keys[first])
+        yield rows(pairs[0], pairs[0], pairs[1])
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        held = 0
         for batch in batches:
-            found: dict[int, np.ndarray] = {}
             for words in each_word_hashes(_texts(batch.column(0))):
                 tokens = shingles(words, width)
                 if len(tokens) and (key := _set_key(tokens)) not in found:
                     found[key] = routing_keys(tokens, percent).view(np.int64)
-            if not found:
-                continue
-            keys = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
-            routes = np.concatenate(list(found.values()))
-            order = np.lexsort((keys, routes))
-            routes, keys = routes[order], keys[order]
-            # A key that many sets of this batch share goes on once, with the chain that ties them.
-            pairs = spanning_forest(_chained(routes, keys))
-            first = np.append(True, routes[1:] != routes[:-1])[:len(routes)]
-            yield rows(routes[first], keys[first])
-            yield rows(pairs[0], pairs[0], pairs[1])
+                    held += len(found[key])
+                if held > ROUTED_KEYS:
+                    yield from routed(found)
+                    found, held = {}, 0
+        if found:
+            yield from routed(found)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.zeros((2, 0), np.int64)
@@ -218,17 +232,25 @@ def _tree_links(rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidate_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
-    """The n-gram sets, as bytes, of the chosen documents."""
+    """The n-gram sets, as bytes, of the chosen documents, and the pack that each belongs to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            tokens = [shingles(w, width).tobytes() for w in each_word_hashes(_texts(batch.column(2)))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tokens, pa.large_binary()).cast(pa.binary())],
-                                             names=["set_key", "n_ngrams", "tokens"])
+            tokens, packs = [], []
+            for words in each_word_hashes(_texts(batch.column(2))):
+                own = shingles(words, width)
+                if held and held + len(own) > PACK_NGRAMS:
+                    pack, held = pack + 1, 0
+                held += len(own)
+                tokens.append(own.tobytes())
+                packs.append(pack)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(tokens, pa.large_binary()).cast(pa.binary()),
+                                              pa.array(packs, pa.int64())], names=["set_key", "n_ngrams", "tokens", "pack"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     return (texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).select("set_key", "n_ngrams", "text")
-            .mapInArrow(read, "set_key long, n_ngrams long, tokens binary"))
+            .mapInArrow(read, "set_key long, n_ngrams long, tokens binary, pack long"))
 
 
 def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -273,46 +295,74 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             .select("doc_id", "n_ngrams", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _bucket_counts(members: DataFrame) -> np.ndarray:
-    """How many n-grams of all sets fall in each of ``RARITY_BUCKETS`` hash buckets."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(RARITY_BUCKETS, np.int64)
-        for batch in batches:
-            for tokens in batch.column(0).to_pylist():
-                np.add.at(held, _buckets(np.frombuffer(tokens, np.uint64)), 1)
-        used = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(held[used])], names=["bucket", "n"])
-
-    found = (members.select("tokens").mapInArrow(count, "bucket long, n long")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(RARITY_BUCKETS, np.int64)
-    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return counts
+def _frequent_ngrams(members: DataFrame) -> DataFrame:
+    """For every pack those of its n-grams that more than ``RARE`` sets hold, with the number of sets.
 
+    Packs send each n-gram once, packed by ranges of the hash, so that neither a frequent n-gram nor the
+    number of all n-grams fills a task.
+    """
+    ranges = 1 + (members.agg(F.sum("n_ngrams")).first()[0] or 0) // RANGE_NGRAMS
 
-def _buckets(tokens: np.ndarray) -> np.ndarray:
-    return (mix(tokens) % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packs = batch.column(0).to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(packs)) + 1, len(packs)]
+            for low, high in zip(cuts, cuts[1:], strict=False):
+                if low == high:
+                    continue
+                held = np.concatenate([np.frombuffer(t, np.uint64) for t in batch.column(1)[low:high].to_pylist()])
+                tokens, counts = np.unique(held, return_counts=True)
+                edges = np.searchsorted((tokens >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+                filled = np.flatnonzero(edges[1:] > edges[:-1])
+                parts = [(tokens[a:b].tobytes(), counts[a:b].astype(np.int64).tobytes())
+                         for a, b in zip(edges[filled], edges[filled + 1], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), packs[low])),
+                                                  *(pa.array([p[k] for p in parts], pa.binary()) for k in range(2))],
+                                                 names=["range", "pack", "tokens", "counts"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()])
+        tokens, place = np.unique(np.concatenate(asked), return_inverse=True)
+        totals = np.zeros(len(tokens), np.int64)
+        np.add.at(totals, place, counts)
+        found = []
+        for own, sums in zip(asked, np.split(totals[place], np.cumsum([len(a) for a in asked])[:-1]), strict=True):
+            frequent = sums > RARE
+            found.append((own[frequent].tobytes(), sums[frequent].tobytes()))
+        return pa.table({"pack": table["pack"], **{c: pa.array([f[k] for f in found], pa.binary())
+                                                   for k, c in enumerate(("tokens", "counts"))}})
+
+    asked = members.select("pack", "tokens").mapInArrow(ask, "range long, pack long, tokens binary, counts binary")
+    return asked.groupBy("range").applyInArrow(answer, "pack long, tokens binary, counts binary")
 
 
 def _rare_meetings(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets (src, dst) that connect all sets with one of their rarest n-grams in common.
 
-    Any order of n-grams that is the same for all sets finds every link. Here it is that of the counts of
-    their buckets: a frequent n-gram never seems rare, and the counts have a fixed size.
+    Any order of n-grams that is the same for all sets finds every link. With that of their
+    frequency, passages that many documents quote connect none of them.
     """
-    counts = members.sparkSession.sparkContext.broadcast(_bucket_counts(members))
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, tokens in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
-                held = np.frombuffer(tokens, np.uint64)
-                order = np.lexsort((held, counts.value[_buckets(held)]))
-                chosen = held[order[:len(held) * (100 - percent) // 100 + 1]].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(np.full(len(chosen), key, np.int64))],
-                                                 names=["token", "set_key"])
-
-    met = stage_table(members.select("set_key", "tokens").mapInArrow(rarest, "token long, set_key long"), "ngram-rarest")
+    def rarest(sets: pa.Table, frequent: pa.Table) -> pa.Table:
+        known, counts = (np.concatenate([np.zeros(0, t), *(np.frombuffer(x, t) for x in frequent[c].to_pylist())])
+                         for c, t in (("tokens", np.uint64), ("counts", np.int64)))
+        # A pack that was read in two parts has two answers with the same counts.
+        known, first = np.unique(known, return_index=True)
+        counts = np.append(counts[first], 0)
+        keys, chosen = [], []
+        for key, tokens in zip(sets["set_key"].to_pylist(), sets["tokens"].to_pylist(), strict=True):
+            held = np.frombuffer(tokens, np.uint64)
+            place = np.searchsorted(known, held)
+            missing = np.append(known, 0)[place] != held
+            order = np.lexsort((held, np.where(missing, 0, counts[place])))
+            chosen.append(held[order[:len(held) * (100 - percent) // 100 + 1]].view(np.int64))
+            keys.append(np.full(len(chosen[-1]), key, np.int64))
+        return pa.table({"token": np.concatenate([np.zeros(0, np.int64), *chosen]),
+                         "set_key": np.concatenate([np.zeros(0, np.int64), *keys])})
+
+    chosen = (members.select("pack", "set_key", "tokens").groupBy("pack").cogroup(_frequent_ngrams(members).groupBy("pack"))
+              .applyInArrow(rarest, "token long, set_key long"))
+    met = stage_table(chosen, "ngram-rarest")
     first = met.groupBy("token").agg(F.min("set_key").alias("dst"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return met.join(first, "token").where("set_key != dst").select(F.col("set_key").alias("src"), "dst").distinct()
 

@@ -72,10 +72,31 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
 
     ``sets`` are sorted arrays of distinct tokens, none empty. Sets with equal ``labels`` are
     known to be connected. Yields pairs of positions.
+
+    There is a tree for each range of sizes in which links are possible, so that bitmaps suit their sets. Any
+    two linked sets are in one of these ranges, and a set is in two of them at most.
     """
+    groups = _Groups(labels)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    by_size = np.argsort(sizes, kind="stable")
+    ordered, at = sizes[by_size], 0
+    while at < len(sets):
+        # Sets of up to the size that the smallest one can link with, and those that these can link with.
+        reach = ordered[at] * 100 // percent
+        middle = np.searchsorted(ordered, reach, "right")
+        above = np.searchsorted(ordered, (reach + 1) * 100 // percent, "right") if middle < len(sets) else middle
+        positions = by_size[at:above]
+        for a, b in _range_links([sets[k] for k in positions], [groups.root(k) for k in positions], percent):
+            low, high = int(positions[a]), int(positions[b])
+            groups.join(low, high)
+            yield low, high
+        at = middle
+
+
+def _range_links(sets: list[np.ndarray], labels: list[int], percent: int) -> Iterator[tuple[int, int]]:
     if len(sets) < 2:
         return
-    groups = _Groups(labels)
+    groups = _Groups(np.array(labels))
 
     def group_of(node: _Node) -> int:
         """The group that holds every set below the node, or -1; one group stays one."""
