@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sheetfold.llm.lines import key_hash, line_key, without_lines
 from sheetfold.llm.text_statistics import COUNTS, count_text
 from sheetfold.llm.words import each_word_hashes, mix, window_hashes
+from sheetfold.operators.components import connected_components
 from sheetfold.session import ship_library, stage_table
 
 #: A line is boilerplate if more than this share of the host's different documents hold it ...
@@ -80,19 +81,15 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
             .withColumn("content", F.xxhash64("host", "content")))
 
 
-def _near_copies(rows: DataFrame) -> DataFrame:
-    """Contents with near copies in their host, each with the ``original`` that counts for its group."""
-    bands = (rows.select("content", "host", F.explode("bands").alias("band"))
-             .select("content", F.xxhash64("host", "band").alias("band")))
-    shared = (bands.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"))
-              .where("low < high").select("band"))
-    links = stage_table(bands.join(shared, "band").distinct(), "near-copy-links")
-    groups = links.select("content", F.col("content").alias("original")).distinct()
-    # Most copies share a band with each other; the second step reaches those that share one with these.
-    for _ in range(2):
-        least = links.join(groups, "content").groupBy("band").agg(F.min("original").alias("original"))
-        groups = stage_table(links.join(least, "band").groupBy("content").agg(F.min("original").alias("original")), "near-copies")
-    return groups
+def _first_near_copies(depleted: DataFrame) -> DataFrame:
+    """row_id of the smallest doc_id in each group of near copies within a host; texts without copies are in no group."""
+    bands = depleted.select("row_id", "host", F.explode("bands").alias("band")).select("row_id", F.xxhash64("host", "band").alias("band"))
+    first = bands.groupBy("band").agg(F.min("row_id").alias("dst"), F.max("row_id").alias("last")).where("dst < last").drop("last")
+    links = stage_table(bands.join(first, "band").where("row_id != dst").select(F.col("row_id").alias("src"), "dst").distinct(),
+                        "near-copies")
+    groups = connected_components(links, scope=[]).withColumnRenamed("vertex", "row_id")
+    smallest = F.min(F.struct("doc_id", "row_id"))["row_id"].alias("row_id")
+    return depleted.select("row_id", "doc_id").join(groups, "row_id").groupBy("component").agg(smallest).select("row_id")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", line_share: float = LINE_SHARE,
@@ -100,18 +97,18 @@ def judge_documents(docs: DataFrame, host: str = "source", line_share: float = L
                     share_left: float = SHARE_LEFT) -> DataFrame:
     """Counts, common lines and a verdict for every row of ``docs``.
 
-    Lines are compared without white space at both ends and with A-Z lower-cased. Exact and near
-    copies of a text count as one document, so that copying alone makes no line boilerplate. Null texts
-    have no words and fail; a null host is a host of its own. Returns doc_id, the text's counts,
-    ``base_failed`` (under 10 words, or over a fifth of the words in repeated passages),
-    ``common_lines`` (key hashes of the lines to remove, or null) and ``kept``.
+    Lines are compared without white space at both ends and with A-Z lower-cased. Exact copies of a text
+    count as one document, so that copying alone makes no line boilerplate. Lines over the limits are
+    removed, and a document of which too little remains is depleted and rejected. But of near copies
+    that deplete each other, the smallest doc_id stays with its whole text. Null texts have no words and
+    fail; a null host is a host of its own. Returns doc_id, the text's counts, ``base_failed`` (under 10
+    words, or over a fifth of the words in repeated passages), ``common_lines`` (key hashes of the lines to
+    remove, or null) and ``kept``.
     """
     ship_library(docs.sparkSession)
     rows = stage_table(_profiles(docs, host).withColumn("row_id", F.monotonically_increasing_id()), "line-quality")
-    counted = (rows.select("row_id", "host", "content", "lines", "line_words").join(_near_copies(rows), "content", "left")
-               .withColumn("content", F.coalesce("original", "content")))
-    lines = counted.select("row_id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
-    hosts = counted.groupBy("host").agg(F.count_distinct("content").alias("n_docs"))
+    lines = rows.select("row_id", "host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("line"))
+    hosts = rows.groupBy("host").agg(F.count_distinct("content").alias("n_docs"))
     common = (lines.select("host", "line.lines", "content").distinct().groupBy("host", "lines").count()
               .where(F.col("count") > line_documents).join(hosts, "host")
               .where(F.col("count") > line_share * F.col("n_docs")).select("host", "lines"))
@@ -119,10 +116,15 @@ def judge_documents(docs: DataFrame, host: str = "source", line_share: float = L
                .groupBy("row_id").agg(F.sum("line_words").alias("removed_words"), F.collect_list("lines").alias("common_lines")))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (rows.drop("lines", "line_words", "content", "bands").join(removed, "row_id", "left")
-            .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~base_failed & (left >= words_left) & (left >= share_left * F.col("n_words")))
-            .drop("row_id", "removed_words"))
+    judged = stage_table(rows.drop("lines", "line_words", "content").join(removed, "row_id", "left")
+                         .withColumn("base_failed", base_failed)
+                         .withColumn("depleted", ~F.col("base_failed") & ((left < words_left) | (left < share_left * F.col("n_words")))),
+                         "line-verdicts")
+    spared = _first_near_copies(judged.where("depleted")).withColumn("spared", F.lit(True))
+    return (judged.join(spared, "row_id", "left")
+            .withColumn("common_lines", F.when(F.col("spared").isNull(), F.col("common_lines")))
+            .withColumn("kept", ~F.col("base_failed") & (~F.col("depleted") | F.col("spared").isNotNull()))
+            .drop("row_id", "bands", "removed_words", "depleted", "spared"))
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from sheetfold.llm import (line_dedup, line_quality, ngram_join, packing, rule_ensemble, template_leaks, token_files,
                            unigram_counts, url_filter, warc)
+from sheetfold.llm.signature_tree import spanning_links
 from sheetfold.llm.wavelet import WaveletMatrix
 from sheetfold.session import fresh_path
 
@@ -91,7 +93,11 @@ def test_line_quality_counts_and_verdicts(spark):
     assert len(good) == 59 and notice not in good[3] and "w3x0" in good[3]
 
 
-def test_line_quality_counts_near_copies_once(spark):
+def in_lines(words):
+    return "\n".join(" ".join(words[k:k + 12]) for k in range(0, len(words), 12))
+
+
+def test_one_of_many_near_copies_stays_whole(spark):
     rng = random.Random(5)
     base = words(rng, 120)
     texts = [words(rng, 60) for _ in range(540)]
@@ -100,10 +106,28 @@ def test_line_quality_counts_near_copies_once(spark):
         for _ in range(2):
             copy[rng.randrange(120)] = "new" + str(rng.randrange(9999))
         texts.append(copy)
-    lines = ["\n".join(" ".join(t[k:k + 12]) for k in range(0, len(t), 12)) for t in texts]
+    lines = [in_lines(t) for t in texts]
     docs = spark.createDataFrame([(k, t, None, "host", 0, 1, "") for k, t in enumerate(lines)], DOCS)
     good = corpus_pipeline.quality_rules(spark, docs, "")
-    assert {r.doc_id: r.text for r in good.collect()} == dict(enumerate(lines))
+    assert {r.doc_id: r.text for r in good.collect()} == dict(enumerate(lines[:541]))
+
+
+def test_documents_of_shared_lines_are_rejected(spark):
+    rng = random.Random(6)
+    menu = words(rng, 144)
+    texts = [in_lines(menu + words(rng, 24)) for _ in range(300)] + [in_lines(words(rng, 60)) for _ in range(600)]
+    docs = spark.createDataFrame([(k, t, None, None, 0, 1, "") for k, t in enumerate(texts)], DOCS)
+    assert {r.doc_id for r in line_quality.judge_documents(docs).where("kept").collect()} == {0, *range(300, 900)}
+
+
+def test_a_very_long_set_does_not_widen_the_bitmaps_of_short_ones():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 1 << 60, n).astype(np.uint64)) for n in [200_000, *[60] * 2000]]
+    sets.append(np.delete(sets[5], 3))
+    tracemalloc.start()
+    assert list(spanning_links(sets, np.arange(len(sets)), 90)) in ([(5, 2001)], [(2001, 5)])
+    assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
 
 
 def test_url_rules_and_model(spark):
