@@ -46,7 +46,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Words in use, and those that were before; of these, words that come up again move over.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -59,15 +61,21 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [t.lower().split() for t in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        new = [w for w in words if w not in self.known]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        new = self._unknown(words)
         marks = {w: mark for w in new if (mark := closing_mark(w))}
         stems = {w[:-1] if w in marks else w for w in new} | set(marks.values())
-        self._learn([w for w in stems if w not in self.known])
+        self._learn(self._unknown(stems))
         self.known.update((w, self.known[w[:-1]] + self.known[mark]) for w, mark in marks.items())
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), self.dtype) for own in split]
 
+    def _unknown(self, words: set[bytes]) -> list[bytes]:
+        missing = [w for w in words if w not in self.known]
+        again = [w for w in missing if w in self.older]
+        self.known.update((w, self.older[w]) for w in again)
+        return [w for w in missing if w not in self.older] if again else missing
+
     def _learn(self, words: list[bytes]) -> None:
         others = []
         for word in words:
@@ -198,7 +206,8 @@ def read_documents(shards: DataFrame) -> DataFrame:
                     [pa.array(ids, pa.int64()), pa.array(begins + start), pa.array(ends - begins), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return (shards.select("file", "start").repartition("file")
+    # As many tasks as files: left to itself, Spark reads so few index rows in one task.
+    return (shards.select("file", "start").repartition(max(1, shards.count()), "file")
             .mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

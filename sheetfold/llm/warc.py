@@ -136,9 +136,11 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([dict(zip(SCHEMA.names, r, strict=True)) for r in rows], schema=SCHEMA)
                 at = stop
 
-    # Parts of a file are read by different tasks.
+    # Parts of a file are read by different tasks. Their number comes from the bytes to read: left to itself,
+    # Spark reads so few index rows in one task.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // (8 * FETCH_BYTES)
     return (index.select("file", "offset", "length", F.floor(F.col("offset") / (8 * FETCH_BYTES)).alias("part"))
-            .repartition("file", "part").sortWithinPartitions("file", "offset").mapInArrow(read, PAGES))
+            .repartition(tasks, "file", "part").sortWithinPartitions("file", "offset").mapInArrow(read, PAGES))
 
 
 SCHEMA = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
