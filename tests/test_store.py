@@ -46,3 +46,19 @@ def test_snapshots_advance(spark, tmp_path):
     write_snapshot(spark, path, spark.createDataFrame(ROWS[:1], REGION_SCHEMA), "year")
     assert latest_snapshot(spark, path)[0] == 2
     assert read_snapshot(spark, path, REGION_SCHEMA).count() == 1
+
+
+def test_files_depend_on_buckets_alone(spark, tmp_path):
+    path = tmp_path / "table"
+
+    def update(areas, deaths):
+        rows = spark.createDataFrame([(a, "North", 1, deaths, "2020", None) for a in areas], REGION_SCHEMA)
+        replace_areas(rows, rows.select("area_code"), str(path), buckets=4)
+        return {(f.parent.name, f.name) for f in path.rglob("*.parquet")}
+
+    first = update([f"A{k}" for k in range(200)], 1)
+    second = update(["A7"], 2)
+    assert len(first) == len(second) == 4 and len(first & second) == 3
+    assert len(update([f"B{k}" for k in range(300)], 3)) == 4
+    got = Counter(r.deaths for r in read_areas(spark, str(path), REGION_SCHEMA).collect())
+    assert got == {1: 199, 2: 1, 3: 300}
