@@ -2,8 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed slots. Windows of the
 plain words and of the template are hashed and joined with those of the benchmark. Windows with equal
-words always count, whatever their capitals. Those that match by template alone count only if the slots
-agree: within one copy, each value of the question stands for one value of the document throughout.
+words always count, whatever their capitals. Those that match by template alone count only if they hold some
+words besides slots, and if the slots agree: within one copy, each value of the question stands for one value of the document throughout.
 Everything runs as DataFrame expressions.
 """
 
@@ -16,6 +16,8 @@ from sheetfold.session import stage_table
 
 #: Words in a template window.
 WINDOW = 8
+#: Words other than slots that a window needs to count as a template.
+PLAIN_WORDS = 3
 #: Share of a question's windows that a document must hold.
 LEAST_SHARE = 0.3
 #: Benchmark windows up to which they are sent to every task (about 32 bytes each).
@@ -47,30 +49,29 @@ def marked_words(text: Column) -> Column:
     return F.split(_marked(text), " +")
 
 
-def _plain_words(marked: Column) -> Column:
-    """The words of a marked text without the marks."""
-    return F.split(F.translate(marked, _NAME + _NUMBER + _UNIT, ""), " +")
-
-
-def _template_words(marked: Column) -> Column:
-    """The same words with every slot reduced to its mark."""
-    return F.split(F.regexp_replace(marked, rf"({_SLOT})[^ ]*", "$1"), " +")
-
-
-def word_windows(words: Column, width: int = WINDOW) -> Column:
-    """The hash of each run of ``width`` words; empty for shorter texts."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, width)))
+def _word_hashes(marked: Column) -> tuple[Column, Column]:
+    """A hash of each word of a marked text, and the same with every slot reduced to its mark."""
+    words, marks = F.split(marked, " +"), [_NAME, _NUMBER, _UNIT]
+    first = lambda word: F.substring(word, 1, 1)
+    return (F.transform(words, lambda w: F.when(first(w).isin(marks), F.xxhash64(F.substring(w, 2, 1 << 30))).otherwise(F.xxhash64(w))),
+            F.transform(words, lambda w: F.when(first(w).isin(marks), F.xxhash64(first(w))).otherwise(F.xxhash64(w))))
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
-    """Every window twice: with its plain words (``plain``), and as a template."""
-    marked = rows.select(key, _marked(F.col("text")).alias("marked"))
-    forms = marked.select(key, F.explode(F.array(
-        F.struct(F.lit(True).alias("plain"), _plain_words(F.col("marked")).alias("words")),
-        F.struct(F.lit(False).alias("plain"), _template_words(F.col("marked")).alias("words")))).alias("form"))
-    return (forms.select(key, "form.plain", "form.words")
-            .select(key, "plain", F.posexplode(word_windows(F.col("words"))).alias("at", "window")))
+    """Every window of the text with its plain words (``plain``), and those with slots also as a template.
+
+    Templates of which fewer than ``PLAIN_WORDS`` words are left say too little: one run of numbers looks like any other.
+    """
+    words, forms = _word_hashes(F.col("marked"))
+    hashed = rows.select(key, _marked(F.col("text")).alias("marked")).select(key, words.alias("words"), forms.alias("forms"))
+    # The outer form of the generator keeps Spark from computing the hashes once more to look for empty texts.
+    placed = hashed.select(key, "words", "forms", F.posexplode_outer("words").alias("at", "_first")).where(F.col("at") <= F.size("words") - WINDOW)
+    window = lambda column: [F.get(column, F.col("at") + k) for k in range(WINDOW)]
+    n_plain = sum((a == b).cast("int") for a, b in zip(window("words"), window("forms"), strict=True))
+    return (placed.select(key, "at", F.xxhash64(*window("words")).alias("words"), F.xxhash64(*window("forms")).alias("form"), n_plain.alias("n_plain"))
+            .select(key, "at", F.posexplode_outer(F.when(F.col("n_plain").between(PLAIN_WORDS, WINDOW - 1), F.array("words", "form"))
+                                                  .otherwise(F.array("words"))).alias("kind", "window"))
+            .select(key, "at", (F.col("kind") == 0).alias("plain"), "window"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -78,7 +79,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``. Returns doc_id, item_id, n_windows (of the
     item, found with equal words or consistent slots) and share. Rows with null ids are ignored, null texts match
-    nothing, and neither do items of fewer than eight words. Rows with equal ids count as one text.
+    nothing, and neither do items of fewer than eight words. Rows with equal ids count as one text. Other columns are
+    ignored, and an empty table gives no pairs.
     """
     docs = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.where("item_id is not null").select("item_id", F.col("text").cast("string").alias("text"))

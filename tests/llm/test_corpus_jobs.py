@@ -232,6 +232,16 @@ def test_template_leaks_ignore_capitals(spark):
     assert {(r.doc_id, r.share) for r in found} == {(1, 1.0), (2, 1.0), (3, 1.0)}
 
 
+def test_lists_of_numbers_are_no_templates(spark):
+    rng = random.Random(4)
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    listed = "Sort these numbers: " + numbers(30)
+    docs = spark.createDataFrame([(1, numbers(60)), (2, f"Please do this. {listed} Thanks."), (3, "")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, listed)], "item_id long, text string")
+    assert [tuple(r) for r in template_leaks.find_leaks(docs, items).collect()] == [(2, 1, 26, 1.0)]
+    assert template_leaks.find_leaks(docs.limit(0), items).count() == template_leaks.find_leaks(docs, items.limit(0)).count() == 0
+
+
 def test_warc_round_trip(spark):
     html = [None, "", "short", "short", "é" * 80, "é" * 80, "x" * 100, "y" * 99, "y" * 99, "a\r\n\r\nb" * 50, "é" * 80]
     pages = spark.createDataFrame([(k, None if k == 2 else f"http://a b/{k}\n", h) for k, h in enumerate(html)], "page_id long, url string, html string")
