@@ -65,13 +65,14 @@ def test_ngram_components_equal_all_pairs(docs, texts, width, percent, monkeypat
     assert found == {k: (len(sets[k]), group[k]) for k in range(len(texts))}
 
 
-def test_line_dedup_equals_brute_force(docs, texts):
+@pytest.mark.parametrize("broadcast_lines", [line_dedup.BROADCAST_LINES, 0])
+def test_line_dedup_equals_brute_force(docs, texts, broadcast_lines):
     holders = defaultdict(set)
     key = lambda line: line.encode().strip().lower()
     for k, text in enumerate(texts):
         for line in (text or "").split("\n"):
             holders[key(line)].add(k)
-    rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs, filter_bits=1 << 16).collect()}
+    rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs, broadcast_lines=broadcast_lines).collect()}
     for k, text in enumerate(texts):
         lines = (text or "").split("\n")
         kept = [x for x in lines if len(key(x).decode()) < 10 or min(holders[key(x)]) == k]
@@ -80,6 +81,13 @@ def test_line_dedup_equals_brute_force(docs, texts):
         assert rows[k].kept == "x"
 
 
+def test_few_unique_lines_are_suspected(spark):
+    rows = spark.range(4000).selectExpr("id as doc_id", """concat('a line that all documents hold\\n',
+        array_join(transform(sequence(1, 50), i -> concat('line ', i, ' of document ', id)), '\\n')) as text""")
+    assert 4000 <= line_dedup.suspected_lines(rows).count() < 4000 + 0.05 * 200_000
+    assert {tuple(r) for r in line_dedup.dedup_lines(rows).groupBy("n_lines", "n_dropped").count().collect()} == {(51, 0, 1), (51, 1, 3999)}
+
+
 def test_line_quality_counts_and_verdicts(spark):
     notice = "all rights reserved by the people who made this page"
     rows = [(k, f"{notice}\n" + " ".join(f"w{k}x{n}" for n in range(4 if k == 7 else 40)), None, "host", 0, 1, "") for k in range(60)]
@@ -266,6 +274,6 @@ def test_pipeline_stages_on_a_corpus_with_copies(spark, data_root):
 
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
-    assert ngram_join.ngram_components(none).count() == line_dedup.dedup_lines(none, filter_bits=1 << 12).count() == 0
+    assert ngram_join.ngram_components(none).count() == line_dedup.dedup_lines(none).count() == 0
     assert line_quality.judge_documents(none).count() == packing.pack_texts(none).count() == 0
     assert rule_ensemble.score_documents(none, none.select("doc_id", none.n_chars.alias("quality"))).count() == 0
