@@ -76,7 +76,7 @@ def _keys(text: bytes | None, min_chars: int) -> dict[int, bytes]:
 
 def repeated_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     """Hashes of the lines that two or more rows of ``docs`` hold, and of a few others."""
-    breaks = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     n_lines = docs.select(F.sum(breaks.cast("long"))).first()[0] or 1
     segments = max(SEGMENTS, power_of_two(n_lines / SEGMENT_LINES))
     n_bytes = power_of_two(max(64, LINE_BITS * n_lines / segments)) // 8
