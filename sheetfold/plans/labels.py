@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.bands import (band_bounds, band_code, code_label, label_level, recode_age,
                                        split_label)
 from sheetfold.operators.ranking import consecutive_rank
-from sheetfold.plans.weekly import Releases, long_rows, rebanded, with_gender
+from sheetfold.plans.weekly import Releases, rebanded, with_gender
 from sheetfold.sources.listing import CURRENT_YEAR, weekly_editions
 from sheetfold.sources.tables import load_landing
 
@@ -73,6 +73,5 @@ def reband_fine_ages(spark: SparkSession, root: str) -> DataFrame:
     """The twenty fine 2020 age bands rolled up to the seven harmonised ones, for every edition."""
     landing = load_landing(spark, root)
     rel = Releases.from_manifest(landing, edition_releases(landing, "age"))
-    rows = long_rows(rel.blocks(), ["edition_week"])
-    out = rebanded(rows, ["area_code", "edition_week"])
+    out = rebanded(rel.blocks(), ["area_code", "edition_week"])
     return out.select("area_code", "edition_week", "age", "week", "deaths")

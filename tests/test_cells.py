@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sheetfold.functions.cells import clean_text, strict_sum, to_count, to_double
+from sheetfold.functions.cells import clean_text, evaluated_once, strict_sum, to_count, to_double
 
 COUNT_CASES = [
     (" 12 ", 12), ("12.7", 12), ("-12.7", -12), ("1e3", 1000), ("57.0", 57), ("+7", 7), (".5", 0),
@@ -50,3 +50,8 @@ def test_exponents_move_the_point_without_rounding(spark):
              "e3": None, "1e": None, "1e1.5": None}
     got = spark.createDataFrame([(t,) for t in cases], "t string").select("t", to_count("t").alias("n")).collect()
     assert {r.t: r.n for r in got} == cases
+
+
+def test_a_value_used_twice_is_computed_once(spark):
+    row = spark.range(100).select(evaluated_once(F.rand(), lambda r: r - r).alias("zero")).distinct().collect()
+    assert [r.zero for r in row] == [0.0]
