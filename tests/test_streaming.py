@@ -3,6 +3,7 @@
 from sheetfold.plans.weekly import by_region
 from sheetfold.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOKS_SCHEMA, read_stream
 from sheetfold.streaming import outputs
+from sheetfold.streaming.landing import STAGED_BUCKETS
 
 from builders import as_bag, landing, listing_row
 
@@ -36,3 +37,15 @@ def test_a_reissue_without_main_sheet_removes_the_rows_it_supersedes(spark, tmp_
     assert {(r[0], r[4]) for r in held[1]} == {("A1", "2013"), ("B2", "2012")}
     assert held[1] == as_bag(by_region(whole).collect())
     assert out["staged"].count() == len(FIRST) + 1
+
+
+def test_staged_files_do_not_grow_with_the_areas(spark, tmp_path):
+    areas = [f"A{n}" for n in range(60)]
+    part = landing(spark, [listing_row(n, a, 2012, "publishedweek2012.xls") for n, a in enumerate(areas)],
+                   [(n, "PB001", "Weekly Figures 2012", 4, ["North", "3"]) for n in range(len(areas))])
+    part.workbooks.write.parquet(f"{tmp_path}/workbooks")
+    part.sheet_rows.write.parquet(f"{tmp_path}/rows")
+    outputs.start_sheet_staging(read_stream(spark, f"{tmp_path}/workbooks", WORKBOOKS_SCHEMA), read_stream(spark, f"{tmp_path}/rows", SHEET_ROWS_SCHEMA),
+                                f"{tmp_path}/out", (part.row_layouts, part.column_layouts)).awaitTermination()
+    assert outputs.read_outputs(spark, f"{tmp_path}/out")["staged"].count() == len(areas)
+    assert len(list((tmp_path / "out" / "state" / "staged").rglob("*.parquet"))) <= STAGED_BUCKETS
