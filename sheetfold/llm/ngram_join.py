@@ -273,9 +273,12 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_ngrams").alias("n_ngrams")).join(met, "set_key"))
     candidates = stage_table(_candidate_sets(docs, chosen, width), "ngram-candidates")
     blocks = connected_components(_rare_meetings(candidates, percent), scope=[])
-    members = candidates.join(blocks.select(F.col("vertex").alias("set_key"), F.col("component").alias("block")), "set_key")
-    chunks = members.groupBy("block").agg(F.ceil(F.sum("n_ngrams") / F.lit(CHUNK_NGRAMS)).alias("n_chunks"))
-    placed = (members.join(chunks, "block")
+    # Sets get their places first and their n-grams after that, so that these are shuffled once less.
+    sizes = (candidates.select("set_key", "n_ngrams")
+             .join(blocks.select(F.col("vertex").alias("set_key"), F.col("component").alias("block")), "set_key"))
+    chunks = stage_table(sizes.groupBy("block").agg(F.ceil(F.sum("n_ngrams") / F.lit(CHUNK_NGRAMS)).alias("n_chunks")), "ngram-chunks")
+    places = stage_table(sizes.select("set_key", "block").join(chunks, "block"), "ngram-places")
+    placed = (candidates.join(places, "set_key")
               .withColumn("chunk", F.pmod(F.xxhash64("set_key"), F.col("n_chunks")))
               .withColumn("label", F.col("set_key")))
     links = stage_table(_first_meetings(placed, percent), "ngram-links")
