@@ -2,6 +2,7 @@
 
 import re
 
+from sheetfold.plans import weekly
 from sheetfold.plans.sheets import sheet_inventory, staged_rows
 
 from builders import as_bag, landing, listing_row
@@ -24,3 +25,19 @@ def test_the_inventory_shuffles_no_cells(spark, tmp_path):
     found = sheet_inventory(spark, str(tmp_path))
     assert as_bag(found.collect()) == as_bag([(1, 2, 2, 3, True)])
     assert "cells#" not in found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[0]
+
+
+def test_block_rows_are_cut_after_one_shuffle_of_cells(spark):
+    rows = [(1, "PB001", "Weekly Figures 2012", n, ["Row", "1", "2"]) for n in (2, 4, 5)]
+    blocks = weekly.Releases.of(landing(spark, [listing_row(1, "A1", 2012, "publishedweek2012.xls")], rows * 2), ["region"]).blocks()
+    plan = blocks._jdf.queryExecution().optimizedPlan().toString()
+    assert blocks.count() == 2
+    assert "Repartition" not in plan
+
+
+def test_block_rows_are_dealt_by_number(spark, monkeypatch):
+    monkeypatch.setattr(weekly, "BLOCK_ROWS_AT_ONCE", 2)
+    areas = [f"A{n}" for n in range(40)]
+    part = landing(spark, [listing_row(n, a, 2012, "publishedweek2012.xls") for n, a in enumerate(areas)],
+                   [(n, "PB001", "Weekly Figures 2012", 4, ["North", "3"]) for n in range(len(areas))])
+    assert weekly.Releases.of(part, ["region"]).staged_blocks().rdd.getNumPartitions() == 20
