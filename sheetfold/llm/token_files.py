@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from unicodedata import is_normalized
 
 import numpy as np
@@ -28,11 +28,35 @@ from sheetfold.session import fresh_path, ship_library, stage_table
 
 #: A shard is closed at the end of the document that brings it to this many tokens.
 SHARD_TOKENS = 4_000_000
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 800_000
+#: Words in use that a Python worker remembers, and as many that were before.
+REMEMBERED_WORDS = 400_000
 SHARDS = "file string, part int, number int, n_docs long, n_tokens long"
 
 
+class Remembered(dict):
+    """What was found out about each word; it is found out when a word is first looked up."""
+
+    def __init__(self, learn: Callable[[bytes], bytes | int], older: dict[bytes, bytes | int] | None = None):
+        super().__init__()
+        # Words that were in use before; those that come up again move over.
+        self.learn, self.older = learn, older or {}
+
+    def __missing__(self, word: bytes) -> bytes | int:
+        found = self.older.get(word)
+        if found is None:
+            mark = closing_mark(word)
+            found = self[word[:-1]] + self[mark] if mark else self.learn(word)
+        self[word] = found
+        return found
+
+    def in_bounds(self) -> Remembered:
+        """This memory, or once it is full, an empty one that still knows its words."""
+        if len(self) <= REMEMBERED_WORDS:
+            return self
+        self.older = {}
+        return Remembered(self.learn, self)
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of each word.
 
@@ -46,9 +70,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        # Words in use, and those that were before; of these, words that come up again move over.
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
+        self.ids = Remembered(self._ids_of)
+        # Counts take less memory than ids.
+        self.counts = Remembered(lambda word: len(self._ids_of(word)) // self.dtype.itemsize)
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -58,52 +82,27 @@ class WordEncoder:
             cls.current = key, cls(definition)
         return cls.current[1]
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [t.lower().split() for t in texts]
-        words = set().union(*split)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {}, self.known
-        new = self._unknown(words)
-        marks = {w: mark for w in new if (mark := closing_mark(w))}
-        stems = {w[:-1] if w in marks else w for w in new} | set(marks.values())
-        self._learn(self._unknown(stems))
-        self.known.update((w, self.known[w[:-1]] + self.known[mark]) for w, mark in marks.items())
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), self.dtype) for own in split]
-
-    def _unknown(self, words: set[bytes]) -> list[bytes]:
-        missing = [w for w in words if w not in self.known]
-        again = [w for w in missing if w in self.older]
-        self.known.update((w, self.older[w]) for w in again)
-        return [w for w in missing if w not in self.older] if again else missing
-
-    def _learn(self, words: list[bytes]) -> None:
-        others = []
-        for word in words:
-            text = word.decode(errors="replace")
-            if text.isalpha() and text.islower() and is_normalized("NFC", text):
-                # One run of lower-case letters: only the merges are left to do.
-                mapped = text if text.isascii() else self.byte_level.pre_tokenize_str(text)[0][0]
-                self.known[word] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], self.dtype).tobytes()
-            else:
-                others.append((word, text))
-        for at in range(0, len(others), 2000):
-            part = others[at:at + 2000]
-            found = self.tokenizer.encode([t for _, t in part], is_pretokenized=True, add_special_tokens=False)
-            ids, owners = np.array(found.ids, self.dtype).tobytes(), np.array(found.word_ids, np.int64)
-            ends = (np.searchsorted(owners, np.arange(len(part) + 1)) * self.dtype.itemsize).tolist()
-            self.known.update((w, ids[a:b]) for (w, _), a, b in zip(part, ends, ends[1:], strict=False))
-
-
-def _in_groups(texts: list[bytes], size: int = 1 << 22) -> Iterator[list[bytes]]:
-    """The texts in groups of about ``size`` bytes."""
-    group, held = [], 0
-    for text in texts:
-        group.append(text)
-        held += len(text)
-        if held >= size:
-            yield group
-            group, held = [], 0
-    yield group
+    def encode(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """The token ids of each text."""
+        for text in texts:
+            self.ids = self.ids.in_bounds()
+            yield np.frombuffer(b"".join(map(self.ids.__getitem__, text.lower().split())), self.dtype)
+
+    def count(self, texts: Iterable[bytes]) -> Iterator[int]:
+        """The number of tokens of each text."""
+        for text in texts:
+            self.counts = self.counts.in_bounds()
+            yield sum(map(self.counts.__getitem__, text.lower().split()))
+
+    def _ids_of(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if text.isalpha() and text.islower() and is_normalized("NFC", text):
+            # One run of lower-case letters: only the merges are left to do.
+            mapped = text if text.isascii() else self.byte_level.pre_tokenize_str(text)[0][0]
+            found = [t.id for t in self.tokenizer.model.tokenize(mapped)]
+        else:
+            found = self.tokenizer.encode([text], is_pretokenized=True, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}{'H' if self.dtype.itemsize == 2 else 'I'}", *found)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2,
@@ -140,15 +139,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                                                                 ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
         for batch in batches:
-            row = 0
-            for group in _in_groups([t or b"" for t in batch.column(1).to_pylist()]):
-                for found in encoder.encode(group):
-                    ids.append(batch.column(0)[row].as_py())
-                    tokens.append(np.concatenate([found, end]))
-                    held, row = held + len(found) + 1, row + 1
-                    if held >= shard_tokens:
-                        yield closed()
-                        ids, tokens, held, number = [], [], 0, number + 1
+            # Texts leave the batch one by one, so that they are not held twice.
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() or b"" for t in batch.column(1)), strict=True):
+                ids.append(doc_id)
+                tokens.append(np.concatenate([found, end]))
+                held += len(found) + 1
+                if held >= shard_tokens:
+                    yield closed()
+                    ids, tokens, held, number = [], [], 0, number + 1
         if ids:
             yield closed()
 
@@ -168,8 +166,8 @@ def count_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of(definition.value)
         for batch in batches:
-            sizes = [len(x) for group in _in_groups([t or b"" for t in batch.column(1).to_pylist()]) for x in encoder.encode(group)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())], names=["doc_id", "n_tokens"])
+            sizes = pa.array(encoder.count(t.as_py() or b"" for t in batch.column(1)), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes], names=["doc_id", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(count, "doc_id long, n_tokens long")
 

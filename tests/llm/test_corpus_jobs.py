@@ -209,6 +209,13 @@ def test_token_files_round_trip(spark, docs, texts):
     assert token_files.write_token_files(docs.limit(0), fresh_path(spark, "tokens"), path).count() == 0
 
 
+def test_words_are_learned_once_with_and_without_a_mark():
+    asked = []
+    known = token_files.Remembered(lambda word: asked.append(word) or 1)
+    assert [known[w] for w in (b"word,", b"word", b"word.", b"other,")] == [2, 1, 2, 2]
+    assert asked == [b"word", b",", b".", b"other"]
+
+
 def test_wavelet_matrix_access_rank_select():
     values = np.random.default_rng(2).integers(0, 40, 700).astype(np.uint16)
     matrix = WaveletMatrix.load(WaveletMatrix.build(values, 6).dump())
