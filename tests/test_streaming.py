@@ -3,7 +3,7 @@
 from sheetfold.plans.weekly import by_region
 from sheetfold.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOKS_SCHEMA, read_stream
 from sheetfold.streaming import outputs
-from sheetfold.streaming.landing import STAGED_BUCKETS
+from sheetfold.streaming.landing import STAGED_BUCKETS, start_landing_ingest
 
 from builders import as_bag, landing, listing_row
 
@@ -49,3 +49,16 @@ def test_staged_files_do_not_grow_with_the_areas(spark, tmp_path):
                                 f"{tmp_path}/out", (part.row_layouts, part.column_layouts)).awaitTermination()
     assert outputs.read_outputs(spark, f"{tmp_path}/out")["staged"].count() == len(areas)
     assert len(list((tmp_path / "out" / "state" / "staged").rglob("*.parquet"))) <= STAGED_BUCKETS
+
+
+def test_micro_batches_size_their_shuffles(spark, tmp_path):
+    part = landing(spark, [listing_row(1, "A1", 2012, "publishedweek2012.xls"), listing_row(2, "A2", 2020, "publishedweek222020.xlsx")],
+                   [(1, "PB001", "Weekly Figures 2012", 4, ["North", "3"])])
+    part.workbooks.write.parquet(f"{tmp_path}/workbooks")
+    part.sheet_rows.write.parquet(f"{tmp_path}/rows")
+    seen = []
+    listing = read_stream(spark, f"{tmp_path}/workbooks", WORKBOOKS_SCHEMA)
+    start_landing_ingest(listing, read_stream(spark, f"{tmp_path}/rows", SHEET_ROWS_SCHEMA), f"{tmp_path}/state", f"{tmp_path}/checkpoint",
+                         (part.row_layouts, part.column_layouts),
+                         [lambda session, *_: seen.append(session.conf.get("spark.sql.adaptive.enabled"))]).awaitTermination()
+    assert seen == ["true"]
