@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from sheetfold.session import adaptive_plans, stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, is_spreadsheet
 from sheetfold.streaming.keyed import read_keyed, upsert
 
@@ -63,7 +64,9 @@ def newest_edition(listing: DataFrame) -> DataFrame:
 def _start(changes: DataFrame, table: str, keys: list[str], checkpoint: str,
            trigger: dict) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, keys)
+        with adaptive_plans(batch.sparkSession):
+            # The table's update reads the changes twice; staged, they are taken from the state once.
+            upsert(batch.sparkSession, table, stage_table(batch.repartition(*keys), "changes"), keys)
     return (changes.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 

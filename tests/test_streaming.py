@@ -3,6 +3,7 @@
 from sheetfold.plans.weekly import by_region
 from sheetfold.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOKS_SCHEMA, read_stream
 from sheetfold.streaming import outputs
+from sheetfold.streaming.arrivals import read_latest_editions, start_latest_edition_tracker
 from sheetfold.streaming.landing import STAGED_BUCKETS, start_landing_ingest
 
 from builders import as_bag, landing, listing_row
@@ -62,3 +63,12 @@ def test_micro_batches_size_their_shuffles(spark, tmp_path):
                          (part.row_layouts, part.column_layouts),
                          [lambda session, *_: seen.append(session.conf.get("spark.sql.adaptive.enabled"))]).awaitTermination()
     assert seen == ["true"]
+
+
+def test_a_small_keyed_table_is_one_file(spark, tmp_path):
+    part = landing(spark, [listing_row(1, "A1", 2012, "publishedweek2012.xls"), listing_row(2, "A2", 2020, "publishedweek222020.xlsx")], [])
+    part.workbooks.write.parquet(f"{tmp_path}/workbooks")
+    start_latest_edition_tracker(read_stream(spark, f"{tmp_path}/workbooks", WORKBOOKS_SCHEMA), f"{tmp_path}/newest",
+                                 f"{tmp_path}/checkpoint").awaitTermination()
+    assert [r.area_code for r in read_latest_editions(spark, f"{tmp_path}/newest").collect()] == ["A2"]
+    assert len(list((tmp_path / "newest").rglob("*.parquet"))) == 1
