@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold.llm.batches import in_parts
 from sheetfold.llm.lines import has_chars, key_hash, line_key, without_lines
 from sheetfold.llm.words import mix
 from sheetfold.session import ship_library, stage_table
@@ -147,7 +148,7 @@ def document_lines(docs: DataFrame, min_chars: int, test: Callable[[np.ndarray],
     """doc_id, hash and SHA-256 digest of every distinct line of a document, or of those whose hash passes the test."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             ids, keys, hashes = [], [], []
             for doc_id, text in zip(*batch.columns, strict=True):
                 own = _keys(text.as_py(), min_chars)

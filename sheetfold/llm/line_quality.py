@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold.llm.batches import in_parts
 from sheetfold.llm.lines import key_hash, line_key, without_lines
 from sheetfold.llm.text_statistics import COUNTS, count_text
 from sheetfold.llm.words import each_word_hashes, mix, window_hashes
@@ -52,7 +53,7 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
     """Per row: its counts, hashes of its content, and the key hash and word count of its lines."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [t or b"" for t in batch.column(2).to_pylist()]
             counts, contents, bands, hashes, sizes = [], [], [], [], []
             lowered = each_word_hashes([t.lower() for t in texts])

@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold.llm.batches import in_parts
 from sheetfold.llm.signature_tree import spanning_links
 from sheetfold.llm.words import each_word_hashes, mix, shingles
 from sheetfold.operators.components import connected_components
@@ -113,7 +114,7 @@ def _ngram_sets(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_ngrams and set_key (null without words) of every document."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [(len(t), _set_key(t) if len(t) else None)
                     for t in (shingles(w, width) for w in each_word_hashes(_texts(batch.column(1))))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
@@ -170,7 +171,7 @@ def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         held = 0
-        for batch in batches:
+        for batch in in_parts(batches):
             for words in each_word_hashes(_texts(batch.column(0))):
                 tokens = shingles(words, width)
                 if len(tokens) and (key := _set_key(tokens)) not in found:
@@ -236,7 +237,7 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, held = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
+        for batch in in_parts(batches):
             tokens, packs = [], []
             for words in each_word_hashes(_texts(batch.column(2))):
                 own = shingles(words, width)

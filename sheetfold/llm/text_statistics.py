@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.llm.batches import in_parts
 from sheetfold.llm.words import each_word_hashes, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -53,7 +54,7 @@ def text_counts(docs: DataFrame, *kept: str) -> DataFrame:
     """The columns ``kept`` and the ``COUNTS`` of every whole ``text`` (null: an empty text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts = [t or b"" for t in batch.column(len(kept)).to_pylist()]
             counts = [count_text(t, w) for t, w in zip(texts, each_word_hashes(texts), strict=True)]
             columns = np.array(counts, np.int64).reshape(-1, len(COUNTS)).T
