@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.bands import AGE_BANDS, GENDERS
 from sheetfold.operators.ranking import consecutive_rank
-from sheetfold.plans.weekly import BUILDERS, build, by_region
+from sheetfold.plans.weekly import BUILDERS, Releases, by_region
 from sheetfold.session import fresh_path
 from sheetfold.sources.area_table import read_areas, replace_areas
 from sheetfold.sources.listing import CURRENT_YEAR, DATASET_EDITIONS, release_manifest
@@ -62,9 +62,12 @@ def column_levels(rows: DataFrame, column: str) -> DataFrame:
 def ordered_levels_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Save both age datasets with the order of their age and gender levels beside them, and count
     the rows of every level after reading both back."""
-    landing, base, counted = load_landing(spark, root), fresh_path(spark, "ordered_levels_roundtrip"), []
-    for dataset, columns in (("age", ["age"]), ("age_gender", ["age", "gender"])):
-        rows = write_and_read(spark, build(landing, dataset), f"{base}/{dataset}/rows", BUILDERS[dataset][1])
+    datasets = {"age": ["age"], "age_gender": ["age", "gender"]}
+    # Both datasets come from one pass over the sheet rows.
+    blocks = Releases.of(load_landing(spark, root), list(datasets)).staged_blocks()
+    base, counted = fresh_path(spark, "ordered_levels_roundtrip"), []
+    for dataset, columns in datasets.items():
+        rows = write_and_read(spark, BUILDERS[dataset][0](blocks), f"{base}/{dataset}/rows", BUILDERS[dataset][1])
         for column in columns:
             path = f"{base}/{dataset}/levels/{column}"
             column_levels(rows, column).write.parquet(path)

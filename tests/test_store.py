@@ -2,7 +2,8 @@
 
 from collections import Counter
 
-from sheetfold.plans.store import column_levels
+from sheetfold.plans.store import column_levels, ordered_levels_roundtrip
+from sheetfold.plans.weekly import Releases
 from sheetfold.sources.area_table import read_areas, replace_areas
 from sheetfold.sources.sinks import REGION_SCHEMA, read_dataset, write_dataset
 from sheetfold.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
@@ -62,3 +63,11 @@ def test_files_depend_on_buckets_alone(spark, tmp_path):
     assert len(update([f"B{k}" for k in range(300)], 3)) == 4
     got = Counter(r.deaths for r in read_areas(spark, str(path), REGION_SCHEMA).collect())
     assert got == {1: 199, 2: 1, 3: 300}
+
+
+def test_both_age_datasets_come_from_one_pass_over_the_sheet_rows(spark, data_root, monkeypatch):
+    passes = []
+    sections = Releases.sections
+    monkeypatch.setattr(Releases, "sections", lambda self: passes.append(1) or sections(self))
+    assert {r.dataset for r in ordered_levels_roundtrip(spark, f"{data_root}/sf0.001").collect()} == {"age", "age_gender"}
+    assert len(passes) == 1
