@@ -8,6 +8,8 @@ from sheetfold.sources.area_table import read_areas, replace_areas
 from sheetfold.sources.sinks import REGION_SCHEMA, read_dataset, write_dataset
 from sheetfold.sources.snapshots import latest_snapshot, read_snapshot, write_snapshot
 
+from builders import landing, listing_row
+
 ROWS = [("A1", "North", 1, 5, "2019", "A1R1"), ("A1", "North", 1, 5, "2019", "A1R1"),
         ("A1", None, 2, None, "2020", None), ("B2", "South", 1, 7, "2020", "B2R1")]
 
@@ -65,9 +67,18 @@ def test_files_depend_on_buckets_alone(spark, tmp_path):
     assert got == {1: 199, 2: 1, 3: 300}
 
 
-def test_both_age_datasets_come_from_one_pass_over_the_sheet_rows(spark, data_root, monkeypatch):
+def test_both_age_datasets_come_from_one_pass_over_the_sheet_rows(spark, tmp_path, monkeypatch):
+    part = landing(spark, [listing_row(1, "A1", 2012, "publishedweek2012.xls")],
+                   [(1, "PB001", "Weekly Figures 2012", row, cells) for row, cells in
+                    [(2, ["Week number", "1"]), (8, ["Under 1 year", "3"]), (10, ["Under 1 year", "1"]), (13, ["Under 1 year", "2"])]])
+    for name in ("workbooks", "sheet_rows", "row_layouts", "column_layouts"):
+        getattr(part, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([], "publisher_code string").write.parquet(f"{tmp_path}/publishers.parquet")
     passes = []
     sections = Releases.sections
     monkeypatch.setattr(Releases, "sections", lambda self: passes.append(1) or sections(self))
-    assert {r.dataset for r in ordered_levels_roundtrip(spark, f"{data_root}/sf0.001").collect()} == {"age", "age_gender"}
+    counts = Counter()
+    for r in ordered_levels_roundtrip(spark, str(tmp_path)).collect():
+        counts[r.dataset, r.column_name] += r.row_count
+    assert counts == {("age", "age"): 1, ("age_gender", "age"): 2, ("age_gender", "gender"): 2}
     assert len(passes) == 1
