@@ -1,5 +1,7 @@
 """Streams follow re-issues and repeats, on a small made-up landing zone."""
 
+import pyarrow.parquet as pq
+
 from sheetfold.plans.weekly import by_region
 from sheetfold.sources.tables import SHEET_ROWS_SCHEMA, WORKBOOKS_SCHEMA, read_stream
 from sheetfold.streaming import outputs
@@ -72,3 +74,16 @@ def test_a_small_keyed_table_is_one_file(spark, tmp_path):
                                  f"{tmp_path}/checkpoint").awaitTermination()
     assert [r.area_code for r in read_latest_editions(spark, f"{tmp_path}/newest").collect()] == ["A2"]
     assert len(list((tmp_path / "newest").rglob("*.parquet"))) == 1
+
+
+def test_arrived_rows_are_written_once(spark, tmp_path):
+    part = landing(spark, [listing_row(1, "A1", 2012, "publishedweek2012.xls")],
+                   [(n, "PB001", "Weekly Figures 2012", row, ["North", str(row)]) for n in (1, 2) for row in (4, 5)])
+    part.workbooks.write.parquet(f"{tmp_path}/workbooks")
+    part.sheet_rows.write.parquet(f"{tmp_path}/rows")
+    outputs.start_sheet_staging(read_stream(spark, f"{tmp_path}/workbooks", WORKBOOKS_SCHEMA), read_stream(spark, f"{tmp_path}/rows", SHEET_ROWS_SCHEMA),
+                                f"{tmp_path}/out", (part.row_layouts, part.column_layouts)).awaitTermination()
+    # Workbook 2 is not listed yet, so its rows wait.
+    assert {r.workbook_id for r in outputs.read_outputs(spark, f"{tmp_path}/out")["staged"].collect()} == {1}
+    files = [pq.ParquetFile(f) for f in (tmp_path / "out" / "state").rglob("*.parquet")]
+    assert sum(f.metadata.num_rows for f in files if "cells" in f.schema_arrow.names) == 4
