@@ -37,8 +37,6 @@ from sheetfold.session import ship_library, stage_table
 
 #: n-grams in one chunk of a block (8 bytes each), which bounds what one task holds.
 CHUNK_NGRAMS = 2_000_000
-#: Pairs of sets that a task gathers before it reduces them to a spanning forest and sends them on.
-FOREST_PAIRS = 4_000_000
 #: n-grams of all sets in one pack. Packs ask for the counts of their n-grams together.
 PACK_NGRAMS = 1_000_000
 #: n-grams counted in one task, by range of the hash.
@@ -47,6 +45,10 @@ RANGE_NGRAMS = 4_000_000
 RARE = 2
 #: Routing keys that a task gathers before it sends them on.
 ROUTED_KEYS = 500_000
+#: Routing keys compared in one task, by range of the key; a set has fewer of them than n-grams, as a rule.
+RANGE_ROUTES = 2_000_000
+#: Bytes of a routing key that are compared. Sets that agree on them by chance only cost time later.
+ROUTE_BYTES = 6
 
 
 def most_differences(total: int, percent: int) -> int:
@@ -124,49 +126,66 @@ def _ngram_sets(docs: DataFrame, width: int) -> DataFrame:
             .mapInArrow(profile, "doc_id long, n_ngrams long, set_key long"))
 
 
-def _chained(routes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Distinct pairs of sets next to each other among those with an equal route, given sorted rows."""
-    same = (routes[1:] == routes[:-1]) & (keys[1:] != keys[:-1])
-    return np.unique(np.stack([keys[:-1][same], keys[1:][same]]), axis=1)
-
-
-def spanning_forest(pairs: np.ndarray) -> np.ndarray:
-    """Pairs (set, smallest set) that connect the same sets as ``pairs``, one for each set but the smallest."""
-    keys, ends = np.unique(pairs, return_inverse=True)
-    a, b = ends.reshape(pairs.shape)
-    up = np.arange(len(keys))
-    while len(a):
-        low, high = np.minimum(up[a], up[b]), np.maximum(up[a], up[b])
-        np.minimum.at(up, high, low)
-        while not np.array_equal(further := up[up], up):
-            up = further
-        apart = up[a] != up[b]
-        a, b = a[apart], b[apart]
-    moved = up != np.arange(len(keys))
-    return np.stack([keys[moved], keys[up[moved]]])
-
-
-def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of sets that connect all sets with an equal routing key."""
-    schema = "route long, src long, dst long"
-
-    def rows(routes: np.ndarray, src: np.ndarray, dst: np.ndarray | None = None) -> pa.RecordBatch:
-        other = pa.nulls(len(src), pa.int64()) if dst is None else pa.array(dst)
-        return pa.RecordBatch.from_arrays([pa.array(routes), pa.array(src), other], names=["route", "src", "dst"])
-
-    def links(pairs: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["src", "dst"])
-
-    def routed(found: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys = np.repeat(np.array(list(found), np.int64), [len(r) for r in found.values()])
-        routes = np.concatenate(list(found.values()))
-        order = np.lexsort((keys, routes))
-        routes, keys = routes[order], keys[order]
-        # A key that many of these sets share goes on once, with the chain that ties them.
-        pairs = spanning_forest(_chained(routes, keys))
-        first = np.append(True, routes[1:] != routes[:-1])[:len(routes)]
-        yield rows(routes[first], keys[first])
-        yield rows(pairs[0], pairs[0], pairs[1])
+def _pack(values: np.ndarray, size: int) -> bytes:
+    """The highest ``size`` bytes of 8-byte numbers, all first bytes first, so that shuffles compress them well."""
+    return values.view(np.uint8).reshape(-1, 8)[:, 8 - size:].T.tobytes()
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    held = np.zeros((len(packed) // size, 8), np.uint8)
+    held[:, 8 - size:] = np.frombuffer(packed, np.uint8).reshape(size, -1).T
+    return held.view(np.uint64).ravel()
+
+
+def packed_routes(found: dict[int, np.ndarray], ranges: int) -> pa.RecordBatch:
+    """The routing keys of some sets by range of the key: cut short, with the place of their set in ``sets``.
+
+    Sets that share a key among themselves are in ``met``, and the key goes on with one of them.
+    """
+    sets = np.array(list(found), np.int64)
+    routes = np.concatenate(list(found.values()))
+    owners = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(r) for r in found.values()])
+    order = np.argsort(routes, kind="stable")
+    routes, owners = routes[order], owners[order]
+    same = (routes[1:] == routes[:-1])
+    tied = same & (owners[1:] != owners[:-1])
+    met = np.unique(np.concatenate([owners[1:][tied], owners[:-1][tied]]))
+    first = np.append(True, ~same)[:len(routes)]
+    routes, owners = routes[first], owners[first]
+    edges = np.searchsorted((routes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+    filled = np.flatnonzero(edges[1:] > edges[:-1])
+    rows = []
+    for low, high in zip(edges[filled], edges[filled + 1], strict=True):
+        held, place = np.unique(owners[low:high], return_inverse=True)
+        rows.append((_pack(routes[low:high], ROUTE_BYTES), place.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(),
+                     sets[held.astype(np.int64)].tobytes(), b"" if rows else sets[met.astype(np.int64)].tobytes()))
+    return pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array([r[k] for r in rows], pa.binary()) for k in range(4))],
+                                      names=["range", "routes", "places", "sets", "met"])
+
+
+def sets_that_meet(table: pa.Table) -> pa.Table:
+    """The sets of one range that share a routing key with another set."""
+    routes, keys, met = [], [], []
+    for packed, places, sets, known in zip(*(table[c].to_pylist() for c in ("routes", "places", "sets", "met")), strict=True):
+        routes.append(_unpack(packed, ROUTE_BYTES))
+        place = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        keys.append(np.frombuffer(sets, np.int64)[place])
+        met.append(np.frombuffer(known, np.int64))
+    held = np.concatenate(routes)
+    order = np.argsort(held)
+    held, owners = held[order], np.concatenate(keys)[order]
+    starts = np.flatnonzero(np.append(True, held[1:] != held[:-1]))
+    several = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
+    shared = np.repeat(several, np.diff(np.append(starts, len(held))))
+    return pa.table({"set_key": np.unique(np.concatenate([owners[shared], *met]))})
+
+
+def _meeting_sets(docs: DataFrame, width: int, percent: int, n_ngrams: int) -> DataFrame:
+    """set_key of every set that shares a routing key with another one. There are ``n_ngrams`` in all sets.
+
+    As keys are cut short, a few sets may be among them that share none.
+    """
+    ranges = 1 + n_ngrams // RANGE_ROUTES
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
@@ -175,33 +194,17 @@ def _neighbours(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for words in each_word_hashes(_texts(batch.column(0))):
                 tokens = shingles(words, width)
                 if len(tokens) and (key := _set_key(tokens)) not in found:
-                    found[key] = routing_keys(tokens, percent).view(np.int64)
+                    found[key] = routing_keys(tokens, percent)
                     held += len(found[key])
                 if held > ROUTED_KEYS:
-                    yield from routed(found)
+                    yield packed_routes(found, ranges)
                     found, held = {}, 0
-        if found:
-            yield from routed(found)
+        if held:
+            yield packed_routes(found, ranges)
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)
-        gathered, size = [last], 0
-        for batch in batches:
-            tied = batch.filter(batch.column(2).is_valid())
-            plain = batch.filter(batch.column(2).is_null())
-            held = np.concatenate([last, np.stack([plain.column(k).to_numpy() for k in (0, 1)])], axis=1)
-            last = held[:, -1:]
-            gathered += [np.stack([tied.column(k).to_numpy() for k in (1, 2)]), _chained(*held)]
-            size += gathered[-1].shape[1] + gathered[-2].shape[1]
-            if size > FOREST_PAIRS:
-                yield links(spanning_forest(np.concatenate(gathered, axis=1)))
-                gathered, size = [], 0
-        if size:
-            yield links(spanning_forest(np.concatenate(gathered, axis=1)))
-
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(route, schema)
-            .repartition("route").sortWithinPartitions("route", "src")
-            .mapInArrow(chain, "src long, dst long").distinct())
+    return (docs.select(F.col("text").cast("binary"))
+            .mapInArrow(route, "range long, routes binary, places binary, sets binary, met binary")
+            .groupBy("range").applyInArrow(sets_that_meet, "set_key long").distinct())
 
 
 def _root(up: np.ndarray, k: int) -> int:
@@ -250,7 +253,8 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame
                                               pa.array(packs, pa.int64())], names=["set_key", "n_ngrams", "tokens", "pack"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return (texts.join(chosen, "doc_id").dropDuplicates(["set_key"]).select("set_key", "n_ngrams", "text")
+    # Every set has one doc_id here, by which the texts have been dealt already.
+    return (texts.join(chosen, "doc_id").dropDuplicates(["doc_id", "set_key"]).select("set_key", "n_ngrams", "text")
             .mapInArrow(read, "set_key long, n_ngrams long, tokens binary, pack long"))
 
 
@@ -268,7 +272,7 @@ def ngram_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     if not 75 <= percent < 100:
         raise ValueError("percent must be from 75 to 99; further apart, sets need not agree on any part")
     sets = stage_table(_ngram_sets(docs, width), "ngram-sets")
-    met = _neighbours(docs, width, percent).select(F.explode(F.array("src", "dst")).alias("set_key")).distinct()
+    met = _meeting_sets(docs, width, percent, sets.agg(F.sum("n_ngrams")).first()[0] or 0)
     # One document stands for all with an equal set.
     chosen = (sets.where("set_key is not null").groupBy("set_key")
               .agg(F.min("doc_id").alias("doc_id"), F.first("n_ngrams").alias("n_ngrams")).join(met, "set_key"))
