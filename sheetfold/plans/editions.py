@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.cells import strict_sum
 from sheetfold.plans.labels import edition_releases
 from sheetfold.plans.weekly import Releases, long_rows
+from sheetfold.session import stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, edition_of, main_sheet_name
 from sheetfold.sources.tables import Landing, load_landing
 
@@ -20,12 +21,13 @@ FILLING_LAGS = 4
 def edition_totals(landing: Landing) -> tuple[DataFrame, DataFrame]:
     """Strict weekly sub-region total per area and 2020 edition, and all editions with decoded rows.
 
-    An edition without a sub-region block has no totals, but still comes before or after others.
+    An edition without a sub-region block has no totals, but still comes before or after others. The totals are
+    staged, as editions are compared with each other: every side would cut the blocks anew.
     """
     releases = edition_releases(landing, "region", require_rows=True)
     rows = long_rows(Releases.from_manifest(landing, releases).blocks(), ["edition_week"])
     totals = rows.groupBy("area_code", "edition_week", "week").agg(strict_sum("deaths").alias("total"))
-    return totals, releases.select("area_code", "edition_week").distinct()
+    return stage_table(totals, "edition_totals"), releases.select("area_code", "edition_week").distinct()
 
 
 def edition_revisions(totals: DataFrame, editions: DataFrame) -> DataFrame:
