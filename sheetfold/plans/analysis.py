@@ -81,7 +81,8 @@ def year_over_year_weekly_change(spark: SparkSession, root: str) -> DataFrame:
 
 def age_share_of_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Share of each week's deaths in each age band, per area and year."""
-    df = by_age(load_landing(spark, root)).withColumn("year", F.col("year").cast("int"))
+    # Staged, as both the counts and their totals are read from it.
+    df = stage_table(by_age(load_landing(spark, root)), "weekly_by_age").withColumn("year", F.col("year").cast("int"))
     totals = df.groupBy("area_code", "year", "week").agg(strict_sum("deaths").alias("week_total"))
     rows = df.where(F.col("age").isNotNull() & F.col("week").isNotNull())
     out = rows.join(totals, ["area_code", "year", "week"])
