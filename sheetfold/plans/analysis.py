@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import null_safe_sum, strict_sum
-from sheetfold.plans.weekly import Releases, by_age, by_age_gender, by_region, long_rows
+from sheetfold.plans.weekly import (Releases, age_from_blocks, age_gender_from_blocks, by_age, by_age_gender, by_region,
+                                     long_rows)
 from sheetfold.session import stage_table
 from sheetfold.sources.listing import CURRENT_YEAR, release_manifest
 from sheetfold.sources.tables import Landing, load_landing
@@ -23,10 +24,12 @@ def region_totals(landing: Landing) -> DataFrame:
     read it in two branches (2020 against a baseline, a year against the one before), which
     would otherwise each cut the blocks out of every decoded row again.
     """
-    rows = long_rows(Releases.of(landing, ["region"]).blocks())
-    totals = rows.groupBy("area_code", "year", "week").agg(
+    return stage_table(block_totals(Releases.of(landing, ["region"]).blocks()), "area_weekly_totals")
+
+
+def block_totals(region_blocks: DataFrame) -> DataFrame:
+    return long_rows(region_blocks).groupBy("area_code", "year", "week").agg(
         strict_sum("deaths").alias("total_deaths"), F.count(F.lit(1)).alias("regions"))
-    return stage_table(totals, "area_weekly_totals")
 
 
 def weekly_region_totals_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -102,15 +105,17 @@ def gender_ratio_by_age(spark: SparkSession, root: str) -> DataFrame:
 def region_vs_age_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per area, year and week: do the sub-region, age and age-by-gender totals agree?"""
     keys = ["area_code", "year", "week"]
-    region = (region_totals(load_landing(spark, root)).where(F.col("week").isNotNull())
+    # The blocks of all three datasets are cut in one pass over the sheet rows.
+    blocks = Releases.of(load_landing(spark, root)).staged_blocks()
+    region = (block_totals(blocks.where(F.col("dataset") == "region")).where(F.col("week").isNotNull())
               .select(*keys, F.col("total_deaths").alias("region_total")))
 
     def totals(df: DataFrame, name: str) -> DataFrame:
         return (df.where(F.col("week").isNotNull()).withColumn("year", F.col("year").cast("int"))
                 .groupBy(*keys).agg(strict_sum("deaths").alias(name)))
 
-    age = totals(by_age(load_landing(spark, root)), "age_total")
-    age_gender = totals(by_age_gender(load_landing(spark, root)), "age_gender_total")
+    age = totals(age_from_blocks(blocks), "age_total")
+    age_gender = totals(age_gender_from_blocks(blocks), "age_gender_total")
     out = region.join(age, keys, "full_outer").join(age_gender, keys, "full_outer")
     r, a, g = F.col("region_total"), F.col("age_total"), F.col("age_gender_total")
     agree = F.coalesce(r.isNotNull() & a.isNotNull() & g.isNotNull() & (r == a) & (a == g), F.lit(False))
